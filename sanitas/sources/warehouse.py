@@ -25,15 +25,24 @@ def scan_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     s: TableSpec = spec(name)
     path = table_path(root, s.name)
     if verify:
-        stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+        found = spark.read.parquet(path)
+        stored = {f.name: f.dataType.simpleString() for f in found.schema.fields}
         problems = [
-            f"{c}: declared {t}, stored {stored.get(c, 'missing')}" for c, t in s.columns if stored.get(c) != t
+            f"{c}: declared {t}, stored {stored.get(c, 'missing')}"
+            for c, t in s.columns
+            if stored.get(c) != t and not (c in _partition_columns(found) and t == "string")
         ]
         if problems:
             raise SchemaMismatch(f"{s.name} at {path}: " + "; ".join(problems))
     return spark.read.schema(s.ddl).parquet(path)
 
 
+def _partition_columns(df: DataFrame) -> set[str]:
+    """Columns that a partitioned table keeps in folder names (their type is inferred from text)."""
+    files = df.inputFiles()
+    return {seg.split("=", 1)[0] for seg in files[0].split("/") if "=" in seg} if files else set()
+
+
 class Warehouse:
     """Lazy access to the warehouse tables stored under one root folder."""
 
