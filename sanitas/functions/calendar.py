@@ -9,7 +9,11 @@ from pyspark.sql import Column, functions as F
 
 from sanitas.schema import CALENDAR_EPOCH, CALENDAR_FIRST_KEY, CALENDAR_LAST_KEY
 
-EPOCH = F.lit(CALENDAR_EPOCH).cast("date")
+
+
+def epoch() -> Column:
+    """The date before day key 1."""
+    return F.lit(CALENDAR_EPOCH).cast("date")
 
 # Portuguese month names, January to December, as the calendar dimension stores them.
 MONTH_NAMES_PT = ("Janeiro", "Fevereiro", "Março", "Abril", "Maio", "Junho", "Julho", "Agosto",
@@ -18,12 +22,12 @@ MONTH_NAMES_PT = ("Janeiro", "Fevereiro", "Março", "Abril", "Maio", "Junho", "J
 
 def day_to_date(day_key: Column | str) -> Column:
     col = F.col(day_key) if isinstance(day_key, str) else day_key
-    return F.date_add(EPOCH, col.cast("int"))
+    return F.date_add(epoch(), col.cast("int"))
 
 
 def date_to_day(date: Column | str) -> Column:
     col = F.col(date) if isinstance(date, str) else date
-    return F.datediff(col, EPOCH).cast("bigint")
+    return F.datediff(col, epoch()).cast("bigint")
 
 
 def day_year(day_key: Column | str) -> Column:

@@ -88,7 +88,8 @@ def scan_table(spark: SparkSession, root: str, name: str = "fato_internacoes") -
 
 def join_dimension(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return _join_dimension(wh.fato_internacoes.select("id_internacao", "id_municipio"), wh.dim_municipio)
+    joined = _join_dimension(wh.fato_internacoes.select("id_internacao", "id_municipio"), wh.dim_municipio)
+    return joined.select("id_internacao", "id_municipio", "ds_municipio", "id_estado")
 
 
 def join_disease_hierarchy(spark: SparkSession, root: str) -> DataFrame:
