@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sanitas.functions.calendar import day_to_date, in_calendar
+from sanitas.functions.calendar import day_to_date
 from sanitas.functions.text import valid_competence
 from sanitas.operators import derive, quality
 from sanitas.operators.snapshots import merge_snapshots
@@ -37,25 +37,22 @@ REGISTER_COLUMNS = (
 # --- validating an extract batch ----------------------------------------------------------------
 
 
-def _negative(c: str) -> F.Column:
-    return ~F.coalesce(F.col(c) >= 0, F.lit(True))
-
-
-def admission_batch_rules() -> list[tuple[str, F.Column]]:
-    """(rule, failure condition) for a typed extract batch; NULL passes every check but not_null."""
+def admission_batch_rules() -> list[tuple[str, str]]:
+    """(rule, SQL failure condition) for a typed extract batch; NULL passes every check but not_null."""
+    sexes = ", ".join(f"'{x}'" for x in SEXES)
     return [
-        ("not_null:id_municipio", F.col("id_municipio").isNull()),
-        ("not_null:id_tempo_internacao", F.col("id_tempo_internacao").isNull()),
-        ("not_null:vl_total_internacao", F.col("vl_total_internacao").isNull()),
-        ("not_null:nu_dias_permanencia", F.col("nu_dias_permanencia").isNull()),
-        ("range:vl_total_internacao", _negative("vl_total_internacao")),
-        ("range:nu_dias_permanencia", _negative("nu_dias_permanencia")),
-        ("range:nu_dias_uti", _negative("nu_dias_uti")),
-        ("range:nu_idade_anos", _negative("nu_idade_anos")),
-        ("domain:ds_sexo", ~F.coalesce(F.col("ds_sexo").isin(*SEXES), F.lit(True))),
-        ("type:co_aih", F.coalesce(F.char_length("co_aih") > AIH_WIDTH, F.lit(False))),
-        ("foreign_key:id_cid10_categoria", F.col("_disease_text").isNotNull() & F.col("id_cid10_categoria").isNull()),
-        ("foreign_key:id_desfecho", F.col("_outcome_text").isNotNull() & F.col("id_desfecho").isNull()),
+        ("not_null:id_municipio", "id_municipio IS NULL"),
+        ("not_null:id_tempo_internacao", "id_tempo_internacao IS NULL"),
+        ("not_null:vl_total_internacao", "vl_total_internacao IS NULL"),
+        ("not_null:nu_dias_permanencia", "nu_dias_permanencia IS NULL"),
+        ("range:vl_total_internacao", "vl_total_internacao < 0"),
+        ("range:nu_dias_permanencia", "nu_dias_permanencia < 0"),
+        ("range:nu_dias_uti", "nu_dias_uti < 0"),
+        ("range:nu_idade_anos", "nu_idade_anos < 0"),
+        ("domain:ds_sexo", f"NOT coalesce(ds_sexo IN ({sexes}), true)"),
+        ("type:co_aih", f"coalesce(char_length(co_aih) > {AIH_WIDTH}, false)"),
+        ("foreign_key:id_cid10_categoria", "_disease_text IS NOT NULL AND id_cid10_categoria IS NULL"),
+        ("foreign_key:id_desfecho", "_outcome_text IS NOT NULL AND id_desfecho IS NULL"),
     ]
 
 
@@ -137,37 +134,6 @@ def register_extract(
 # --- whole-warehouse loading -------------------------------------------------------------------
 
 
-def _flag_repeated(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    present = reduce(lambda a, c: a & F.col(c).isNotNull(), cols, F.lit(True))
-    repeated = (
-        df.where(present).groupBy(*cols).count().where("count > 1").select(*cols, F.lit(True).alias(name))
-    )
-    return df.join(repeated, cols, "left")
-
-
-def validate_table(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add `failed_rules` to every row of a warehouse table, checking references against `parents`."""
-    s = spec(table)
-    flags = []
-    out = df.withColumn("_row_rules", quality.failed_rules_column(quality.row_rules(s)))
-    out = _flag_repeated(out, [s.key], "_dup_pk")
-    flags.append(F.when(F.col(s.key).isNull() | F.col("_dup_pk").isNotNull(), F.lit(f"primary_key:{s.key}")))
-    for i, cols in enumerate(s.unique):
-        out = _flag_repeated(out, list(cols), f"_dup_u{i}")
-        flags.append(F.when(F.col(f"_dup_u{i}").isNotNull(), F.lit("unique:" + ",".join(cols))))
-    for i, (col, parent) in enumerate(s.references):
-        if parent not in parents:
-            continue
-        pkey = spec(parent).key
-        keys = parents[parent].select(F.col(pkey).alias(f"_fk{i}")).where(F.col(f"_fk{i}").isNotNull()).distinct()
-        out = out.join(keys, F.col(col) == F.col(f"_fk{i}"), "left")
-        flags.append(F.when(F.col(col).isNotNull() & F.col(f"_fk{i}").isNull(), F.lit(f"foreign_key:{col}")))
-    for col in s.day_keys:
-        flags.append(F.when(F.col(col).isNotNull() & ~in_calendar(col), F.lit(f"foreign_key:{col}")))
-    failed = F.array_sort(F.array_distinct(F.concat(F.col("_row_rules"), F.array_compact(F.array(*flags)))))
-    return out.withColumn("failed_rules", failed).select(*df.columns, "failed_rules")
-
-
 def load_warehouse_to(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Validate every table parents first, write accepted rows and quarantine the rest.
 
@@ -183,7 +149,7 @@ def load_warehouse_to(tables: dict[str, DataFrame], target: str) -> DataFrame:
             continue
         df = tables[s.name]
         spark = df.sparkSession
-        checked = validate_table(df, s.name, accepted).checkpoint(eager=True)
+        checked = quality.flag_violations(df, s.name, accepted).checkpoint(eager=True)
         good, bad = table_path(target, s.name), f"{target}/_quarantine/{s.name}"
         rows = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
         sinks.write_table(rows, good, ("ds_competencia",) if s.name == "fato_internacoes" else ())

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sanitas.schema import TableSpec, spec
 
 
+# Paths whose stored schema has been checked, per Spark application: the check reads file metadata
+# on the driver, so it runs once per table and application rather than once per query.
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 class SchemaMismatch(ValueError):
     """A stored file whose columns do not carry the declared types."""
 
@@ -24,7 +29,7 @@ def scan_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     """
     s: TableSpec = spec(name)
     path = table_path(root, s.name)
-    if verify:
+    if verify and (spark.sparkContext.applicationId, path) not in _VERIFIED:
         found = spark.read.parquet(path)
         stored = {f.name: f.dataType.simpleString() for f in found.schema.fields}
         problems = [
@@ -34,6 +39,7 @@ def scan_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
         ]
         if problems:
             raise SchemaMismatch(f"{s.name} at {path}: " + "; ".join(problems))
+        _VERIFIED.add((spark.sparkContext.applicationId, path))
     return spark.read.schema(s.ddl).parquet(path)
 
 
