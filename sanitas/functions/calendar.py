@@ -47,3 +47,24 @@ def jan_first_day(year: Column | str) -> Column:
 def in_calendar(day_key: Column | str) -> Column:
     col = F.col(day_key) if isinstance(day_key, str) else day_key
     return col.between(CALENDAR_FIRST_KEY, CALENDAR_LAST_KEY)
+
+
+def build_calendar(spark, first_key: int, last_key: int):
+    """The calendar dimension for day keys first_key..last_key, one row per day.
+
+    Generated with `spark.range`, so the rows are produced on the executors; columns follow the
+    warehouse's calendar table: date, year, month, quarter, semester, Portuguese month name and the
+    leap-year flag.
+    """
+    names = ", ".join(f"'{m}'" for m in MONTH_NAMES_PT)
+    return spark.range(first_key, last_key + 1).selectExpr(
+        "id AS id_tempo", f"date_add(DATE'{CALENDAR_EPOCH}', CAST(id AS INT)) AS dt_referencia"
+    ).selectExpr(
+        "id_tempo", "dt_referencia",
+        "CAST(year(dt_referencia) AS SMALLINT) AS nu_ano",
+        "CAST(month(dt_referencia) AS SMALLINT) AS nu_mes",
+        "CAST(quarter(dt_referencia) AS SMALLINT) AS nu_trimestre",
+        "CAST(CASE WHEN month(dt_referencia) <= 6 THEN 1 ELSE 2 END AS SMALLINT) AS nu_semestre",
+        f"element_at(array({names}), month(dt_referencia)) AS ds_mes",
+        "dayofyear(last_day(make_date(year(dt_referencia), 12, 1))) = 366 AS fl_ano_bissexto",
+    )

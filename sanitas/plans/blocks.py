@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sanitas.functions.calendar import day_to_date, day_year
+from sanitas.functions.calendar import build_calendar, day_to_date, day_year
 from sanitas.operators import derive
 from sanitas.operators.bands import age_band_id, age_group_label, sanitation_band_lookup
 from sanitas.operators.joins import (
@@ -216,3 +216,18 @@ def stamp_audit_columns(spark: SparkSession, root: str, now: dt.datetime = DEFAU
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     stored = Warehouse(spark, root).fato_internacoes
     return derive.assign_surrogate_keys(ingested_extract(spark, root), derive.max_key(stored, "id_internacao"), "id_internacao")
+
+
+def admission_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension spanning every admission and discharge day key of the fact (within 1..4018).
+
+    The span comes from one aggregate over the fact; the days themselves are generated on the
+    executors.
+    """
+    adm = Warehouse(spark, root).fato_internacoes
+    span = adm.selectExpr(
+        "least(min(id_tempo_internacao), min(id_tempo_alta)) AS lo", "greatest(max(id_tempo_internacao), max(id_tempo_alta)) AS hi"
+    ).first()
+    if span.lo is None:
+        return build_calendar(spark, 1, 0)
+    return build_calendar(spark, max(int(span.lo), 1), min(int(span.hi), 4018))
