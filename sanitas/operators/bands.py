@@ -7,7 +7,7 @@ instead of over the fact table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Age bands by inclusive age range: (band id, lowest age, highest age, label).
 AGE_BANDS = (
@@ -90,3 +90,37 @@ def classify_codes(codes: DataFrame, code_col: str, ranges: DataFrame, id_col: s
         .agg(best.alias("_best"))
         .select(code_col, (-F.col("_best.neg_id")).alias(out_col))
     )
+
+
+def range_segments(ranges: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cut overlapping inclusive code ranges into disjoint segments, each labelled with its winner.
+
+    Every bound becomes a point; between consecutive points lies an open segment. A point segment
+    [p, p] is held by the ranges with lo <= p <= hi, an open segment (p, q) by those with lo <= p and
+    q <= hi; the greatest lower bound wins, then the lowest id, exactly as `classify_codes` decides per
+    code. Returns (seg_lo, seg_lo_incl, seg_hi, seg_hi_incl, id_col, *keep) for segments with a
+    winner. The segments are disjoint, so joining codes to them by range gives at most one row per
+    code; this lets a stream classify codes with a plain stream-static join.
+    """
+    points = ranges.selectExpr("co_cid_inicio AS p").union(ranges.selectExpr("co_cid_fim AS p")).distinct()
+    nxt = Window.orderBy("p")
+    segs = points.withColumn("q", F.lead("p").over(nxt))
+    point_segs = segs.selectExpr("p AS seg_lo", "true AS seg_lo_incl", "p AS seg_hi", "true AS seg_hi_incl")
+    open_segs = segs.where("q IS NOT NULL").selectExpr("p AS seg_lo", "false AS seg_lo_incl", "q AS seg_hi", "false AS seg_hi_incl")
+    all_segs = point_segs.unionByName(open_segs)
+    r = ranges.selectExpr("co_cid_inicio AS _lo", "co_cid_fim AS _hi", f"{id_col} AS _id", *[f"{c} AS _k_{c}" for c in keep])
+    covers = F.expr("_lo <= seg_lo AND _hi >= seg_hi")
+    best = F.max(F.struct(F.col("_lo"), (-F.col("_id")).alias("neg_id"), *[F.col(f"_k_{c}").alias(c) for c in keep]))
+    return (
+        all_segs.join(r, covers, "inner")
+        .groupBy("seg_lo", "seg_lo_incl", "seg_hi", "seg_hi_incl")
+        .agg(best.alias("_w"))
+        .selectExpr("seg_lo", "seg_lo_incl", "seg_hi", "seg_hi_incl", f"-_w.neg_id AS {id_col}", *[f"_w.{c} AS {c}" for c in keep])
+    )
+
+
+def in_segment(code: str) -> Column:
+    """Whether `code` lies in the segment of the same row (see `range_segments`)."""
+    return F.expr(
+        f"({code} > seg_lo OR (seg_lo_incl AND {code} = seg_lo)) AND ({code} < seg_hi OR (seg_hi_incl AND {code} = seg_hi))"
+    )

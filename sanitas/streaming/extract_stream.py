@@ -14,7 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sanitas.functions.text import clean, compact_date
+from sanitas.functions.text import clean, compact_date, disease_code3
+from sanitas.operators.bands import in_segment, range_segments
 from sanitas.operators.quality import failed_rules_column
 from sanitas.plans.loading import (
     REGISTER_COLUMNS,
@@ -25,7 +26,7 @@ from sanitas.plans.loading import (
 )
 from sanitas.schema import EXTRATO_INTERNACOES
 from sanitas.sources import sinks
-from sanitas.sources.extract import classify_disease_code, ingest_admissions, resolve_municipality
+from sanitas.sources.extract import ingest_admissions, resolve_municipality
 from sanitas.sources.warehouse import Warehouse
 
 WATERBORNE_ALERT_THRESHOLD = 3
@@ -158,46 +159,35 @@ def start_waterborne_alerts(
     spark: SparkSession, root: str, source: DataFrame, target: str, checkpoint: str,
     threshold: int = WATERBORNE_ALERT_THRESHOLD, available_now: bool = True,
 ) -> StreamingQuery:
-    """Count waterborne lines per (municipality, week) and raise an alert when a week reaches `threshold`.
+    """Count waterborne lines per (municipality, week) in the state store; alert at `threshold`.
 
-    Each micro-batch classifies its disease codes by range, resolves municipalities and writes its
-    partial weekly counts into its own folder; the running totals are the sum over the batch folders
-    up to this batch. Weeks whose total crosses the threshold in this batch are written as alerts.
+    Lines are classified with a stream-static join against the disease groups cut into disjoint
+    winning segments (so each line meets at most one segment), and municipalities are resolved with a
+    stream-static join on the official codes. Running counts live in the checkpoint's state store;
+    each trigger writes the weeks whose count reached the threshold into its own batch folder.
     """
     wh = Warehouse(spark, root)
-    groups = wh.dim_cid10_grupo.select("id_grupo", "fl_veiculacao_hidrica")
-    parts_schema = "id_municipio bigint, week_start date, cases bigint, batch_id bigint"
+    segments = range_segments(wh.dim_cid10_grupo, "id_grupo", ("fl_veiculacao_hidrica",)).where("fl_veiculacao_hidrica")
+    lines = resolve_municipality(source, "municipality_code", wh.dim_municipio).select(
+        "id_municipio", disease_code3("disease_code").alias("code3"), compact_date("admission_date").alias("dt")
+    )
+    water = lines.join(segments, in_segment("code3"), "inner").where("id_municipio IS NOT NULL AND dt IS NOT NULL")
+    counts = water.groupBy("id_municipio", F.date_trunc("week", "dt").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("cases")
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        codes = classify_disease_code(batch, wh.dim_cid10_grupo, wh.dim_cid10_capitulo).select("disease_code", "id_grupo")
-        lines = resolve_municipality(batch, "municipality_code", wh.dim_municipio).withColumn(
-            "dt", compact_date("admission_date")
-        )
-        water = (
-            lines.join(codes, "disease_code", "inner").join(groups, "id_grupo", "inner")
-            .where(F.col("fl_veiculacao_hidrica") & F.col("id_municipio").isNotNull() & F.col("dt").isNotNull())
-        )
-        partial = water.groupBy("id_municipio", F.date_trunc("week", "dt").cast("date").alias("week_start")).agg(
-            F.count(F.lit(1)).alias("cases")
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        partial.write.mode("overwrite").parquet(f"{target}/weekly/batch={batch_id:010d}")
-        history = _read_parts(spark, f"{target}/weekly", parts_schema).where(F.col("batch_id") <= batch_id)
-        touched = spark.read.parquet(f"{target}/weekly/batch={batch_id:010d}").select("id_municipio", "week_start")
-        totals = history.join(touched, ["id_municipio", "week_start"], "left_semi").groupBy("id_municipio", "week_start").agg(
-            F.sum("cases").alias("cases"),
-            F.sum(F.when(F.col("batch_id") < batch_id, F.col("cases")).otherwise(0)).alias("before"),
-        )
-        alerts = totals.where((F.col("cases") >= threshold) & (F.col("before") < threshold))
-        alerts.withColumn("raised_in_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{target}/alerts/batch={batch_id:010d}"
-        )
+        batch.where(F.col("cases") >= threshold).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
+            "overwrite"
+        ).parquet(f"{target}/alerts/batch={batch_id:010d}")
 
-    return _run(source.writeStream.foreachBatch(process), checkpoint, available_now)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
 def waterborne_alerts(spark: SparkSession, target: str, threshold: int = WATERBORNE_ALERT_THRESHOLD) -> DataFrame:
-    parts = _read_parts(spark, f"{target}/weekly", "id_municipio bigint, week_start date, cases bigint, batch_id bigint")
+    """Weeks that reached the threshold, with their latest running count."""
+    parts = _read_parts(spark, f"{target}/alerts", "id_municipio bigint, week_start date, cases bigint, batch_id bigint")
     return (
-        parts.groupBy("id_municipio", "week_start").agg(F.sum("cases").cast("bigint").alias("cases"))
+        parts.groupBy("id_municipio", "week_start").agg(F.max_by("cases", "batch_id").alias("cases"))
         .where(F.col("cases") >= threshold)
     )

@@ -115,5 +115,6 @@ def test_rejection_counts_and_alerts_survive_a_replay(spark, sf0001, extract_par
     _forget_last_commit(f"{alerts}/_cp")
     xs.start_waterborne_alerts(spark, sf0001, xs.read_extract_stream(spark, folder, max_files_per_trigger=1), alerts, f"{alerts}/_cp", threshold=1).awaitTermination()
     final = xs.waterborne_alerts(spark, alerts, threshold=1)
-    raised = spark.read.parquet(f"{alerts}/alerts/batch=*").select("id_municipio", "week_start")
+    raised = spark.read.parquet(f"{alerts}/alerts/batch=*").select("id_municipio", "week_start").distinct()
     assert sorted(final.select("id_municipio", "week_start").collect()) == sorted(raised.collect())
+    assert final.count() > 0
