@@ -156,7 +156,7 @@ def join_admission_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_admissions_df(wh: Warehouse) -> DataFrame:
     """One wide row per admission with every supplied dimension attached through left joins."""
-    from sanitas.operators.bands import assign_sanitation_band as band
+    from sanitas.plans.reports import banded_indicators
 
     adm = wh.fato_internacoes.select(
         "id_internacao", "id_municipio", "id_cid10_categoria", "id_paciente", "id_desfecho", "id_tempo_internacao",
@@ -176,8 +176,7 @@ def enrich_admissions_df(wh: Warehouse) -> DataFrame:
         .join(wh.dim_desfecho_internacao.select("id_desfecho", "ds_desfecho"), "id_desfecho", "left")
         .withColumn("dt_internacao", day_to_date("id_tempo_internacao"))
     )
-    out = join_asof(out, wh.fato_indicadores_sociais, "id_tempo_internacao", ("nu_perc_esgoto_tratado",))
-    out = band(out, "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento)
+    out = join_asof(out, banded_indicators(wh), "id_tempo_internacao", ("nu_perc_esgoto_tratado", "ds_nivel"))
     return out.select(
         "id_internacao", "ds_municipio", "sg_uf", "co_categoria", "co_grupo", "co_capitulo", "nu_idade_anos",
         "ds_sexo", "ds_desfecho", "dt_internacao", "nu_perc_esgoto_tratado", "ds_nivel", "vl_total_internacao",

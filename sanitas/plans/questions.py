@@ -7,12 +7,11 @@ of coverage-based figures. Thresholds are parameters: under 50% is poorly served
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sanitas.functions.numeric import safe_ratio
+from sanitas.functions.numeric import mean_half_up, safe_ratio
 from sanitas.operators.joins import join_disease_hierarchy
 from sanitas.operators.snapshots import join_asof, merge_snapshots
-from sanitas.plans.reference_views import benchmark_admission_cost_aligned_df
 from sanitas.sources.warehouse import Warehouse
 
 LOW_BELOW = 50
@@ -86,7 +85,11 @@ def top_infectious_spend_df(wh: Warehouse, k: int = 10, rank_by: str = "ratio")
 
 
 def chronic_mortality_ratio_df(wh: Warehouse, below: float = LOW_BELOW, above: float = SERVED_ABOVE) -> DataFrame:
-    """Death rate of chronic admissions by coverage cohort, and its ratio to the well-served rate."""
+    """Death rate of chronic admissions by coverage cohort, and its ratio to the well-served rate.
+
+    The three cohort rows are aggregated once; the well-served rate reaches the other rows through a
+    window over those three rows, so the admissions are read once.
+    """
     adm = join_disease_hierarchy(
         wh.fato_internacoes.select("id_cid10_categoria", "id_municipio", "id_tempo_internacao", "fl_obito"),
         wh.dim_cid10_categoria, wh.dim_cid10_grupo,
@@ -99,8 +102,8 @@ def chronic_mortality_ratio_df(wh: Warehouse, below: float = LOW_BELOW, above: f
         .agg(F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("fl_obito")).alias("deaths"))
         .withColumn("death_rate", F.col("deaths") / F.col("admissions"))
     )
-    served = cohorts.where(F.col("cohort") == "served").select(F.col("death_rate").alias("_served_rate"))
-    return cohorts.join(served, how="left").select(
+    served_rate = F.max(F.when(F.col("cohort") == "served", F.col("death_rate"))).over(Window.partitionBy())
+    return cohorts.withColumn("_served_rate", served_rate).select(
         "cohort", "admissions", "deaths", "death_rate",
         F.when(F.col("_served_rate") != 0, F.col("death_rate") / F.col("_served_rate")).alias("ratio_to_served"),
     )
@@ -121,6 +124,13 @@ def coverage_cells(wh: Warehouse) -> DataFrame:
     )
 
 
+def stored_cells(wh: Warehouse) -> DataFrame:
+    """`coverage_cells` written to the shared checkpoint folder: the cells (one row per snapshot) feed
+    both a global fit and per-state statistics, and materialising them once keeps the admissions from
+    being read and joined twice."""
+    return coverage_cells(wh).checkpoint(eager=True)
+
+
 def savings_at_state_average_df(wh: Warehouse, below: float = LOW_BELOW) -> DataFrame:
     """Estimated saving per state if low-coverage places reached their state's mean coverage.
 
@@ -128,7 +138,7 @@ def savings_at_state_average_df(wh: Warehouse, below: float = LOW_BELOW) -> Data
     means are grouped aggregates joined back, not windows, so a large state does not gather its cells
     in one task. This is an association, not a causal estimate.
     """
-    cells = coverage_cells(wh).withColumn(
+    cells = stored_cells(wh).withColumn(
         "y", F.col("spend").cast("double") / F.col("nu_populacao").cast("double")
     ).withColumn("x", F.col("nu_perc_esgoto_tratado").cast("double"))
     slope = cells.agg(F.regr_slope("y", "x").alias("b"))
@@ -150,16 +160,23 @@ def savings_at_state_average_df(wh: Warehouse, below: float = LOW_BELOW) -> Data
 
 
 def savings_at_benchmark_cost_df(wh: Warehouse, below: float = LOW_BELOW, above: float = SERVED_ABOVE) -> DataFrame:
-    """Spend of low-coverage admissions above what they would cost at the well-served mean."""
-    low = _with_coverage(
+    """Spend of low-coverage admissions above what they would cost at the well-served mean.
+
+    One pass over the admissions with their coverage at admission collects both the low-coverage
+    totals and the well-served benchmark (exact mean, rounded half up).
+    """
+    adm = _with_coverage(
         wh.fato_internacoes.select("id_municipio", "id_tempo_internacao", "vl_total_internacao"), wh,
         ("nu_perc_esgoto_tratado",),
-    ).where(F.col("nu_perc_esgoto_tratado") < below)
-    totals = low.agg(
-        F.count(F.lit(1)).alias("admissions"), F.sum("vl_total_internacao").cast("decimal(22,2)").alias("current_cost")
     )
-    bench = benchmark_admission_cost_aligned_df(wh, above).select(F.col("media_ideal").alias("benchmark_cost"))
-    return totals.crossJoin(bench).select(
+    cov, cost = F.col("nu_perc_esgoto_tratado"), F.col("vl_total_internacao")
+    totals = adm.agg(
+        F.count_if(cov < below).alias("admissions"),
+        F.sum(F.when(cov < below, cost)).cast("decimal(22,2)").alias("current_cost"),
+        F.sum(F.when(cov > above, cost)).alias("_served_cost"),
+        F.count_if(cov > above).alias("_served_n"),
+    ).withColumn("benchmark_cost", mean_half_up(F.col("_served_cost"), F.col("_served_n")))
+    return totals.select(
         "admissions", "current_cost", "benchmark_cost",
         (F.col("current_cost") - F.col("admissions").cast("decimal(20,0)") * F.col("benchmark_cost"))
         .cast("decimal(38,2)").alias("projected_saving"),
@@ -167,15 +184,19 @@ def savings_at_benchmark_cost_df(wh: Warehouse, below: float = LOW_BELOW, above:
 
 
 def volume_and_coverage_df(wh: Warehouse) -> DataFrame:
-    """Admission rows, municipalities with an admission, all municipalities and the covered share."""
-    adm = wh.fato_internacoes
-    mun_ids = wh.dim_municipio.select("id_municipio").where(F.col("id_municipio").isNotNull()).distinct()
-    covered = adm.select("id_municipio").distinct().join(mun_ids, "id_municipio", "inner").agg(
-        F.count(F.lit(1)).alias("municipalities_covered")
-    )
-    total = mun_ids.agg(F.count(F.lit(1)).alias("municipalities_total"))
-    volume = adm.agg(F.count(F.lit(1)).alias("admissions"))
-    return volume.crossJoin(covered).crossJoin(total).select(
+    """Admission rows, municipalities with an admission, all municipalities and the covered share.
+
+    Admissions are counted per municipality in one pass; a full outer join with the municipality ids
+    then gives every figure from one aggregate.
+    """
+    per_mun = wh.fato_internacoes.groupBy("id_municipio").agg(F.count(F.lit(1)).alias("n"))
+    mun_ids = wh.dim_municipio.where(F.col("id_municipio").isNotNull()).select("id_municipio").distinct().withColumn("_known", F.lit(True))
+    joined = per_mun.join(mun_ids, "id_municipio", "full")
+    return joined.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("admissions"),
+        F.count_if(F.col("_known") & F.col("n").isNotNull()).alias("municipalities_covered"),
+        F.count_if(F.col("_known")).alias("municipalities_total"),
+    ).select(
         "admissions", "municipalities_covered", "municipalities_total",
         safe_ratio(F.col("municipalities_covered"), F.col("municipalities_total")).alias("coverage_share"),
     )

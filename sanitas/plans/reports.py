@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sanitas.functions.calendar import day_month, day_to_date, jan_first_day
-from sanitas.functions.numeric import safe_ratio
 from sanitas.functions.text import valid_competence
 from sanitas.operators.bands import age_band_id, assign_sanitation_band
 from sanitas.operators.joins import join_disease_hierarchy, join_geography
@@ -70,6 +69,14 @@ def rolling_municipal_spend_df(adm: DataFrame) -> DataFrame:
     )
 
 
+def banded_indicators(wh: Warehouse) -> DataFrame:
+    """Every stored snapshot with the computed band of its coverage as `ds_nivel` (the stored band is
+    not trusted). Banding the snapshot table, not the admissions, keeps the lookup over a small table
+    and lets the as-of join carry the band."""
+    ind = wh.fato_indicadores_sociais.drop("id_nivel_saneamento")
+    return assign_sanitation_band(ind, "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento)
+
+
 def banded_snapshots(wh: Warehouse) -> DataFrame:
     """Merged snapshots with the band their coverage falls in (the stored band is not trusted)."""
     return assign_sanitation_band(merge_snapshots(wh.fato_indicadores_sociais), "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento, prefix="band_")
@@ -133,8 +140,7 @@ def mortality_by_age_and_sanitation_df(wh: Warehouse) -> DataFrame:
     adm = wh.fato_internacoes.select("id_paciente", "id_municipio", "id_tempo_internacao", "fl_obito")
     ages = wh.dim_paciente.select("id_paciente", age_band_id("nu_idade_anos").alias("band_id")).where(F.col("band_id").isNotNull())
     adm = adm.join(ages, "id_paciente", "inner")
-    adm = join_asof(adm, wh.fato_indicadores_sociais, "id_tempo_internacao", ("nu_perc_esgoto_tratado",))
-    adm = assign_sanitation_band(adm, "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento).where(F.col("ds_nivel").isNotNull())
+    adm = join_asof(adm, banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",)).where(F.col("ds_nivel").isNotNull())
     return adm.groupBy("band_id", "ds_nivel").agg(
         F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("fl_obito")).alias("deaths")
     ).withColumn("death_rate", F.col("deaths") / F.col("admissions"))
@@ -143,8 +149,7 @@ def mortality_by_age_and_sanitation_df(wh: Warehouse) -> DataFrame:
 def icu_use_by_sanitation_df(wh: Warehouse) -> DataFrame:
     """Intensive-care use by the computed band of the coverage in force at admission (NULL band kept)."""
     adm = wh.fato_internacoes.select("id_municipio", "id_tempo_internacao", "nu_dias_uti")
-    adm = join_asof(adm, wh.fato_indicadores_sociais, "id_tempo_internacao", ("nu_perc_esgoto_tratado",))
-    adm = assign_sanitation_band(adm, "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento)
+    adm = join_asof(adm, banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",))
     return adm.groupBy("ds_nivel").agg(
         F.count(F.lit(1)).alias("admissions"),
         F.count_if(F.col("nu_dias_uti") > 0).alias("icu_admissions"),
@@ -171,7 +176,11 @@ def _waterborne_counts_by_year(wh: Warehouse) -> DataFrame:
 
 
 def investment_before_after_df(wh: Warehouse) -> DataFrame:
-    """Waterborne admissions per 10,000 inhabitants in the year before and after each investment year."""
+    """Waterborne admissions per 10,000 inhabitants in the year before and after each investment year.
+
+    Each yearly count is offered to the investment year after it (as 'before') and the one before it
+    (as 'after') in a single pass, then matched to investment years by equality.
+    """
     mun = wh.dim_municipio.select("id_municipio", "nu_populacao")
     invest = (
         wh.dim_investimento_infraestrutura.groupBy(
@@ -181,25 +190,24 @@ def investment_before_after_df(wh: Warehouse) -> DataFrame:
         .where(F.col("investment_total") > 0)
         .join(mun, "id_municipio", "inner")
     )
-    cases = _waterborne_counts_by_year(wh)
-    before = cases.select("id_municipio", (F.col("nu_ano") + 1).alias("nu_ano"), F.col("cases").alias("_before"))
-    after = cases.select("id_municipio", (F.col("nu_ano") - 1).alias("nu_ano"), F.col("cases").alias("_after"))
+    around = _waterborne_counts_by_year(wh).selectExpr(
+        "id_municipio",
+        "inline(array(named_struct('nu_ano', nu_ano + 1, 'before', cases, 'after', 0L),"
+        " named_struct('nu_ano', nu_ano - 1, 'before', 0L, 'after', cases)))",
+    ).groupBy("id_municipio", "nu_ano").agg(F.sum("before").alias("_before"), F.sum("after").alias("_after"))
     pop = F.when(F.col("nu_populacao") > 0, F.col("nu_populacao").cast("double"))
-    return (
-        invest.join(before, ["id_municipio", "nu_ano"], "left")
-        .join(after, ["id_municipio", "nu_ano"], "left")
-        .select(
-            "id_municipio", F.col("nu_ano").cast("int"), "investment_total",
-            (F.coalesce(F.col("_before"), F.lit(0)) * 10000 / pop).alias("rate_before"),
-            (F.coalesce(F.col("_after"), F.lit(0)) * 10000 / pop).alias("rate_after"),
-        )
+    return invest.join(around, ["id_municipio", "nu_ano"], "left").select(
+        "id_municipio", F.col("nu_ano").cast("int"), "investment_total",
+        (F.coalesce(F.col("_before"), F.lit(0)) * 10000 / pop).alias("rate_before"),
+        (F.coalesce(F.col("_after"), F.lit(0)) * 10000 / pop).alias("rate_after"),
     )
 
 
 def waterborne_outlier_municipalities_df(wh: Warehouse, years: tuple[int, int] = REPORT_YEARS, z: float = 2.0) -> DataFrame:
     """Municipality-years whose waterborne rate exceeds the state mean by more than `z` sample SDs.
 
-    State statistics are grouped aggregates joined back, not windows over a state's municipalities.
+    Admissions are counted per (municipality, year) first; the state statistics are then windows over
+    one row per municipality of a state and year, so the admissions are read once.
     """
     places = join_geography(
         wh.dim_municipio.select("id_municipio", "id_estado", "nu_populacao").where(F.col("nu_populacao") > 0), wh.dim_estado
@@ -208,12 +216,12 @@ def waterborne_outlier_municipalities_df(wh: Warehouse, years: tuple[int, int] =
     rates = grid.join(_waterborne_counts_by_year(wh), ["id_municipio", "nu_ano"], "left").withColumn(
         "rate", F.coalesce(F.col("cases"), F.lit(0)) * 10000.0 / F.col("nu_populacao").cast("double")
     )
-    stats = rates.groupBy("sg_uf", "nu_ano").agg(
-        F.avg("rate").alias("state_mean"), F.stddev_samp("rate").alias("state_sd")
+    state_year = Window.partitionBy("sg_uf", "nu_ano")
+    stats = rates.withColumn("state_mean", F.avg("rate").over(state_year)).withColumn(
+        "state_sd", F.stddev_samp("rate").over(state_year)
     )
     return (
-        rates.join(stats, ["sg_uf", "nu_ano"], "inner")
-        .where(F.col("rate") > F.col("state_mean") + z * F.col("state_sd"))
+        stats.where(F.col("rate") > F.col("state_mean") + z * F.col("state_sd"))
         .select("sg_uf", F.col("nu_ano").cast("int"), "id_municipio", "rate", "state_mean", "state_sd")
     )
 
