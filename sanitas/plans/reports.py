@@ -351,6 +351,31 @@ def approx_cost_quantiles_by_chapter_df(wh: Warehouse, accuracy: int = 10000) ->
     )
 
 
+def stay_by_disease_group_and_band_df(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
+    """Length of stay per disease group and the sanitation band in force at admission.
+
+    Admissions with a known group and a non-negative stay; the band is computed from the coverage of
+    the snapshot in force (NULL band kept as its own row). Mean stay is exact; the median and 90th
+    percentile come from Spark's quantile sketch (rank error at most 1/accuracy of the group).
+    """
+    adm = join_disease_hierarchy(
+        wh.fato_internacoes.select("id_cid10_categoria", "id_municipio", "id_tempo_internacao", "nu_dias_permanencia")
+        .where(F.col("nu_dias_permanencia") >= 0),
+        wh.dim_cid10_categoria, wh.dim_cid10_grupo,
+    )
+    adm = join_asof(adm, banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",))
+    q = F.percentile_approx(F.col("nu_dias_permanencia").cast("double"), [0.5, 0.9], accuracy)
+    return adm.groupBy("co_grupo", "ds_nivel").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.avg(F.col("nu_dias_permanencia").cast("double")).alias("mean_stay"),
+        q.alias("_q"),
+    ).select("co_grupo", "ds_nivel", "admissions", "mean_stay", F.col("_q")[0].alias("median_stay"), F.col("_q")[1].alias("p90_stay"))
+
+
+def stay_by_disease_group_and_band(spark: SparkSession, root: str) -> DataFrame:
+    return stay_by_disease_group_and_band_df(Warehouse(spark, root))
+
+
 def state_spend_ranking(spark: SparkSession, root: str) -> DataFrame:
     return state_spend_ranking_df(Warehouse(spark, root))
 

@@ -68,3 +68,24 @@ def test_quantiles_within_one_percent_rank_error(spark, sf001):
         for frac, got in ((0.5, q[chapter].p50), (0.9, q[chapter].p90), (0.99, q[chapter].p99)):
             assert (v < got).sum() <= (frac + 0.01) * n
             assert (v <= got).sum() >= (frac - 0.01) * n
+
+
+def test_stay_by_group_and_band_against_exact_figures(spark, sf001):
+    from sanitas.operators.joins import join_disease_hierarchy
+    from sanitas.operators.snapshots import join_asof
+
+    wh = Warehouse(spark, sf001)
+    got = {(r.co_grupo, r.ds_nivel): r for r in reports.stay_by_disease_group_and_band(spark, sf001).collect()}
+    adm = join_disease_hierarchy(wh.fato_internacoes.where("nu_dias_permanencia >= 0"), wh.dim_cid10_categoria, wh.dim_cid10_grupo)
+    rows = join_asof(adm, reports.banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",)).select(
+        "co_grupo", "ds_nivel", "nu_dias_permanencia").collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(float(r[2]))
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        v = np.array(values)
+        assert got[key].admissions == len(v)
+        assert np.isclose(got[key].mean_stay, v.mean())
+        for frac, q in ((0.5, got[key].median_stay), (0.9, got[key].p90_stay)):
+            assert (v < q).sum() <= (frac + 0.01) * len(v) and (v <= q).sum() >= (frac - 0.01) * len(v)
