@@ -316,3 +316,32 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
         "table_name", "rule", "CAST(violations AS BIGINT) AS violations", "CAST(rows_in_table AS BIGINT) AS rows_in_table",
         "try_divide(CAST(violations AS DOUBLE), CAST(rows_in_table AS DOUBLE)) AS share",
     )
+
+
+def validate_batch(
+    batch: DataFrame, table: str, parents: dict[str, DataFrame], stored: DataFrame | None = None, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Split an incoming batch of a warehouse table into (accepted, rejected with `failed_rules`).
+
+    Every rule of the table applies: row-local rules, references against `parents`, and the primary
+    and unique keys across the batch and the `stored` rows together (only the stored key columns are
+    read). Declared columns the batch lacks are checked as NULL. In `strict` mode one failing row
+    rejects the whole batch, as a failed statement would.
+    """
+    s = spec(table)
+    missing = {c: F.lit(None).cast(t) for c, t in s.columns if c not in batch.columns}
+    incoming = (batch.withColumns(missing) if missing else batch).withColumn("_incoming", F.lit(True))
+    if stored is not None:
+        key_cols = sorted({c for _, cols in _keys_of(s, True, True) for c in cols})
+        incoming = incoming.unionByName(
+            stored.select(*key_cols).withColumn("_incoming", F.lit(False)), allowMissingColumns=True
+        )
+    flagged = flag_violations(incoming, table, parents).where("_incoming").drop("_incoming")
+    if strict:
+        # One row (does any row fail?) joined to every row: a bounded broadcast, not a global window.
+        verdict = flagged.agg(F.expr("coalesce(max(size(failed_rules)) > 0, false)").alias("_any_failed"))
+        flagged = flagged.join(F.broadcast(verdict), how="cross").withColumn(
+            "failed_rules",
+            F.expr("CASE WHEN _any_failed AND size(failed_rules) = 0 THEN array('batch_rejected') ELSE failed_rules END"),
+        ).drop("_any_failed")
+    return flagged.where("size(failed_rules) = 0").drop("failed_rules"), flagged.where("size(failed_rules) > 0")

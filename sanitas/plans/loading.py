@@ -73,7 +73,7 @@ def quarantine_batch(validated: DataFrame, accepted_dir: str, quarantine_dir: st
     spark = validated.sparkSession
     if strict:
         any_bad = validated.agg(F.bool_or(~F.col("accepted")).alias("_bad"))
-        validated = validated.crossJoin(any_bad).withColumn(
+        validated = validated.crossJoin(F.broadcast(any_bad)).withColumn(
             "accepted", F.col("accepted") & ~F.coalesce(F.col("_bad"), F.lit(False))
         ).drop("_bad")
     staged = validated.checkpoint(eager=True)

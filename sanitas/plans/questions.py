@@ -148,7 +148,7 @@ def savings_at_state_average_df(wh: Warehouse, below: float = LOW_BELOW) -> Data
     located = cells.join(states, "id_municipio", "inner")
     means = located.groupBy("sg_uf", "id_tempo").agg(F.avg("x").alias("state_mean"))
     low = located.where(F.col("nu_perc_esgoto_tratado") < below).join(means, ["sg_uf", "id_tempo"], "inner")
-    low = low.crossJoin(slope)
+    low = low.crossJoin(F.broadcast(slope))
     gap = F.greatest(F.lit(0.0), F.col("state_mean") - F.col("x"))
     potential = F.greatest(F.lit(0.0), -F.col("b")) * gap * F.col("nu_populacao").cast("double")
     saving = F.least(F.col("spend").cast("double"), potential)

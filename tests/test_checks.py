@@ -82,3 +82,25 @@ def test_edge_rows(spark):
     for check in quality.CHECKS:
         for t, rule, _ in found(check):
             assert summary[(t, rule)] == sum(1 for k in found(check) if k[:2] == (t, rule))
+
+
+def test_validate_batch_checks_keys_against_stored_rows(spark):
+    root = write_tables(spark, {
+        "dim_estado": [{"id_estado": 1, "id_regiao": 1, "co_uf": 11, "sg_uf": "AA", "ds_estado": "A", "co_ibge_uf": "11"}],
+        "dim_municipio": [{"id_municipio": 1, "id_estado": 1, "co_ibge_7": 1000001, "co_ibge_6": 100001, "co_mun_res": 100001,
+                           "ds_municipio": "Stored"}],
+    })
+    wh = Warehouse(spark, root)
+    # made up for the test: incoming municipalities, one reusing a stored key, two sharing a code, one without state
+    batch = spark.createDataFrame(
+        [(1, 1, 1000009, 100009, 100009, "Same id"), (2, 1, 1000002, 100002, 100002, "Fine"),
+         (3, 1, 1000003, 100003, 100003, "Twin A"), (4, 1, 1000003, 100004, 100004, "Twin B"),
+         (5, 9, 1000005, 100005, 100005, "No state")],
+        "id_municipio bigint, id_estado bigint, co_ibge_7 bigint, co_ibge_6 bigint, co_mun_res bigint, ds_municipio string",
+    )
+    accepted, rejected = quality.validate_batch(batch, "dim_municipio", {"dim_estado": wh.dim_estado}, stored=wh.dim_municipio)
+    assert [r.id_municipio for r in accepted.collect()] == [2]
+    rules = {r.id_municipio: r.failed_rules for r in rejected.collect()}
+    assert rules == {1: ["primary_key:id_municipio"], 3: ["unique:co_ibge_7"], 4: ["unique:co_ibge_7"], 5: ["foreign_key:id_estado"]}
+    strict_accepted, strict_rejected = quality.validate_batch(batch, "dim_municipio", {"dim_estado": wh.dim_estado}, stored=wh.dim_municipio, strict=True)
+    assert strict_accepted.count() == 0 and strict_rejected.count() == 5
