@@ -152,7 +152,10 @@ def load_warehouse_to(tables: dict[str, DataFrame], target: str) -> DataFrame:
         checked = quality.flag_violations(df, s.name, accepted).checkpoint(eager=True)
         good, bad = table_path(target, s.name), f"{target}/_quarantine/{s.name}"
         rows = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
-        sinks.write_table(rows, good, ("ds_competencia",) if s.name == "fato_internacoes" else ())
+        if s.name == "fato_internacoes":
+            sinks.write_table(rows, good, ("ds_competencia",), ("id_municipio", "id_tempo_internacao"))
+        else:
+            sinks.write_table(rows, good)
         sinks.write_table(checked.where(F.size("failed_rules") > 0), bad)
         accepted[s.name] = spark.read.schema(s.ddl).parquet(good)
         counts.append(
@@ -200,7 +203,7 @@ def monthly_refresh_run(
     synced_dir = f"{target}/fato_internacoes_synced"
     sinks.write_table(
         synced.withColumn("_competencia", F.when(valid_competence("ds_competencia"), F.col("ds_competencia"))),
-        synced_dir, ("_competencia",),
+        synced_dir, ("_competencia",), ("id_municipio", "id_tempo_internacao"),
     )
     current = sinks.conform(spark.read.parquet(synced_dir), "fato_internacoes")
     control = monthly_load_control_df(current)

@@ -16,8 +16,14 @@ from sanitas.schema import spec
 BATCH_COLUMN = "load_batch"
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite the table at `path` with `df`; rerunning gives the same table."""
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> None:
+    """Overwrite the table at `path` with `df`; rerunning gives the same table.
+
+    `sort_by` orders rows within each written file, so Parquet row-group statistics on those columns
+    let later scans skip row groups (municipality filters on the admission fact, for instance).
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -32,10 +38,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
-def append_batch(df: DataFrame, table_dir: str, batch_id: str, partition_by: tuple[str, ...] = ("ds_competencia",)) -> str:
+def append_batch(
+    df: DataFrame, table_dir: str, batch_id: str, partition_by: tuple[str, ...] = ("ds_competencia",),
+    sort_by: tuple[str, ...] = ("id_municipio", "id_tempo_internacao"),
+) -> str:
     """Write one batch into `table_dir/load_batch=<batch_id>`, replacing any earlier try of it."""
     path = f"{table_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, sort_by)
     return path
 
 
