@@ -17,7 +17,7 @@ from sanitas.functions.text import valid_competence
 from sanitas.operators import derive, quality
 from sanitas.operators.snapshots import merge_snapshots
 from sanitas.plans.blocks import DEFAULT_LOAD_TIME, ingested_extract
-from sanitas.plans.reference_views import monthly_load_control_df
+from sanitas.plans.warehouse_views import monthly_load_control_df
 from sanitas.schema import WAREHOUSE_TABLES
 from sanitas.session import new_run_dir
 from sanitas.sources import sinks

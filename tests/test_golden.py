@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from sanitas.plans import questions, reference_views
+from sanitas.plans import questions, warehouse_views
 from tests.warehouse_builder import day, write_tables
 
 D = Decimal
@@ -73,22 +73,22 @@ def rows(df):
 
 
 def test_view_counts_each_death_once_per_snapshot_and_merges_namesakes(spark, golden):
-    assert rows(reference_views.chronic_mortality_by_sanitation(spark, golden)) == [("Alfa", "Baixo", 3)]
+    assert rows(warehouse_views.chronic_mortality_by_sanitation(spark, golden)) == [("Alfa", "Baixo", 3)]
 
 
 def test_aligned_view_counts_each_death_once(spark, golden):
-    got = rows(reference_views.chronic_mortality_by_sanitation_aligned(spark, golden))
+    got = rows(warehouse_views.chronic_mortality_by_sanitation_aligned(spark, golden))
     assert got == [(1, "Alfa", "Baixo", 1), (2, "Alfa", "Baixo", 1)]
 
 
 def test_benchmark_rounds_half_up(spark, golden):
-    row = reference_views.benchmark_admission_cost(spark, golden).first()
+    row = warehouse_views.benchmark_admission_cost(spark, golden).first()
     assert row.media_ideal == D("10.01")
     assert row.mensagem == "A economia projetada é baseada na média ideal de: 10.01"
 
 
 def test_aligned_benchmark_excludes_exactly_ninety(spark, golden):
-    assert reference_views.benchmark_admission_cost_aligned(spark, golden).first().media_ideal == D("10.00")
+    assert warehouse_views.benchmark_admission_cost_aligned(spark, golden).first().media_ideal == D("10.00")
 
 
 def test_waterborne_cost_ignores_admissions_before_any_snapshot(spark, golden):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sanitas.plans import blocks, questions, reference_views, reports
+from sanitas.plans import blocks, questions, warehouse_views, reports
 
 
 def plan_text(df) -> str:
@@ -12,7 +12,7 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("job", [
-    reference_views.chronic_mortality_by_sanitation, reference_views.benchmark_admission_cost_aligned,
+    warehouse_views.chronic_mortality_by_sanitation, warehouse_views.benchmark_admission_cost_aligned,
     questions.savings_at_state_average, questions.waterborne_cost_low_sanitation, blocks.enrich_admissions,
     blocks.ingest_admissions, reports.rolling_municipal_spend, reports.state_spend_ranking,
 ])
@@ -30,5 +30,5 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf0001):
 
 
 def test_reference_view_never_joins_admissions_to_snapshots_row_by_row(spark, sf0001):
-    text = reference_views.chronic_mortality_by_sanitation(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    text = warehouse_views.chronic_mortality_by_sanitation(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Aggregate") >= 3
