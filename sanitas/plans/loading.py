@@ -1,8 +1,9 @@
 """Loading jobs: validate, quarantine, append and resynchronise the warehouse.
 
 Jobs that write take the folder to write into. The `(spark, root)` entry points read the warehouse
-under `root` and write into a fresh run folder under the session's shared checkpoint folder, then
-return what they wrote, read back from storage.
+under `root` and write into the job's folder under the session's shared checkpoint folder (the same
+folder for the same inputs, so a rerun replaces its own output), then return what they wrote, read
+back from storage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from sanitas.operators.snapshots import merge_snapshots
 from sanitas.plans.blocks import DEFAULT_LOAD_TIME, ingested_extract
 from sanitas.plans.warehouse_views import monthly_load_control_df
 from sanitas.schema import WAREHOUSE_TABLES
-from sanitas.session import new_run_dir
+from sanitas.session import job_dir
 from sanitas.sources import sinks
 from sanitas.sources.extract import INGEST_COLUMNS, ingest_admissions, read_extract
 from sanitas.sources.warehouse import Warehouse, table_path
@@ -174,14 +175,14 @@ def load_warehouse_to(tables: dict[str, DataFrame], target: str) -> DataFrame:
 
 
 def quarantine_admissions(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "quarantine_admissions")
+    run = job_dir(spark, "quarantine_admissions", root)
     typed = ingested_extract(spark, root, keep_raw=True)
     accepted, rejected = quarantine_batch(validate_admissions(typed), f"{run}/accepted", f"{run}/quarantine")
     return accepted.unionByName(rejected)
 
 
 def register_admissions(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    run = new_run_dir(spark, "register_admissions")
+    run = job_dir(spark, "register_admissions", root, load_time)
     out = register_extract(spark, root, table_path(root, "extrato_internacoes"), run, load_time)
     return out["appended"].select(*REGISTER_COLUMNS)
 
@@ -219,14 +220,14 @@ def monthly_refresh_run(
 
 
 def monthly_refresh(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    run = new_run_dir(spark, "monthly_refresh")
+    run = job_dir(spark, "monthly_refresh", root, load_time)
     return monthly_refresh_run(spark, root, table_path(root, "extrato_internacoes"), run, load_time)
 
 
 def sync_death_flag(spark: SparkSession, root: str) -> DataFrame:
     """Resynchronise every admission's death flag; the corrected table goes to a new location."""
     wh = Warehouse(spark, root)
-    run = new_run_dir(spark, "sync_death_flag")
+    run = job_dir(spark, "sync_death_flag", root)
     synced = derive.sync_death_flag(wh.fato_internacoes, wh.dim_desfecho_internacao)
     sinks.write_table(synced, f"{run}/fato_internacoes")
     return spark.read.parquet(f"{run}/fato_internacoes").select("id_internacao", "fl_obito")
@@ -240,7 +241,7 @@ def upsert_snapshots(existing: DataFrame, incoming: DataFrame | None = None) ->
 
 def upsert_indicator_snapshots(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    run = new_run_dir(spark, "upsert_indicator_snapshots")
+    run = job_dir(spark, "upsert_indicator_snapshots", root)
     sinks.write_table(upsert_snapshots(wh.fato_indicadores_sociais), f"{run}/fato_indicadores_sociais")
     return spark.read.parquet(f"{run}/fato_indicadores_sociais").select(
         "id_municipio", "id_tempo", "id_indicador", "id_nivel_saneamento", "nu_perc_esgoto_tratado",
@@ -257,12 +258,12 @@ def build_investments_df(lines: DataFrame) -> DataFrame:
 
 
 def build_investments(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "build_investments")
+    run = job_dir(spark, "build_investments", root)
     sinks.write_table(build_investments_df(Warehouse(spark, root).dim_investimento_infraestrutura), f"{run}/dim_investimento_infraestrutura")
     return spark.read.parquet(f"{run}/dim_investimento_infraestrutura")
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    run = new_run_dir(spark, "load_warehouse")
+    run = job_dir(spark, "load_warehouse", root)
     return load_warehouse_to({s.name: wh.table(s.name) for s in WAREHOUSE_TABLES}, run)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder; nothing is reused or removed."""
-    return f"{shared_dir(spark)}/sanitas-runs/{job}/{uuid.uuid4().hex}"
+# Bumped whenever the layout of job outputs or streaming state changes, so old folders are not resumed.
+RUN_LAYOUT_VERSION = "1"
+
+
+def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
+    """The output folder of one job for the given inputs, under the shared folder.
+
+    The same job and inputs always give the same folder, so a job stopped part-way and started again
+    resumes its stream checkpoint or replaces its own earlier output instead of starting a second
+    copy. Nothing is ever removed.
+    """
+    key = "\x1f".join([RUN_LAYOUT_VERSION, job, *(str(i) for i in inputs)])
+    return f"{shared_dir(spark)}/sanitas-runs/{job}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"

@@ -2,7 +2,9 @@
 
 Each job streams the extract stored under `root`, processes everything available
 (`trigger(availableNow=True)`), and returns its final result read back from storage. Checkpoints and
-outputs go to a fresh run folder under the session's shared checkpoint folder.
+outputs live in the job's folder under the session's shared checkpoint folder, the same folder for the
+same inputs: running a job again resumes from its checkpoint, so lines already processed are neither
+lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sanitas.plans.blocks import DEFAULT_LOAD_TIME
 from sanitas.plans.loading import REGISTER_COLUMNS
-from sanitas.session import new_run_dir
+from sanitas.session import job_dir
 from sanitas.streaming import extract_stream as xs
 
 EXTRACT_FILE = "extrato_internacoes.parquet"
@@ -24,7 +26,7 @@ def _source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_admissions(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    run = new_run_dir(spark, "stream_admissions")
+    run = job_dir(spark, "stream_admissions", root, load_time)
     xs.start_admission_stream(spark, root, _source(spark, root), run, f"{run}/_checkpoint", load_time).awaitTermination()
     return xs.streamed_admissions(spark, run).select(
         *[c for c in REGISTER_COLUMNS if c not in ("id_tempo_alta", "nu_dias_uti", "fl_internacao_eletiva", "fl_gestante")]
@@ -32,18 +34,18 @@ def stream_admissions(spark: SparkSession, root: str, load_time: dt.datetime = D
 
 
 def stream_admission_month_counts(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_admission_month_counts")
+    run = job_dir(spark, "stream_admission_month_counts", root)
     xs.start_month_counts(_source(spark, root), run, f"{run}/_checkpoint").awaitTermination()
     return xs.month_counts(spark, run)
 
 
 def stream_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_rejection_counts")
+    run = job_dir(spark, "stream_rejection_counts", root)
     xs.start_rejection_counts(spark, root, _source(spark, root), run, f"{run}/_checkpoint").awaitTermination()
     return xs.rejection_counts(spark, run)
 
 
 def stream_waterborne_weekly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "stream_waterborne_weekly_alerts")
+    run = job_dir(spark, "stream_waterborne_weekly_alerts", root)
     xs.start_waterborne_alerts(spark, root, _source(spark, root), run, f"{run}/_checkpoint").awaitTermination()
     return xs.waterborne_alerts(spark, run)
