@@ -61,6 +61,7 @@ DIM_ESTADO = TableSpec(
      ("ds_estado", "string"), ("co_ibge_uf", "string")),
     required=("id_regiao", "co_uf", "sg_uf", "ds_estado", "co_ibge_uf"),
     unique=(("co_uf",), ("sg_uf",), ("co_ibge_uf",)),
+    references=(("id_regiao", "dim_regiao_geografica"),),
     max_length=(("sg_uf", 2), ("ds_estado", 50), ("co_ibge_uf", 2)),
 )
 
@@ -127,6 +128,7 @@ DIM_PACIENTE = TableSpec(
     (("id_paciente", "bigint"), ("id_faixa_etaria", "bigint"), ("nu_idade_anos", "smallint"),
      ("ds_sexo", "string"), ("ds_raca_cor", "string"), ("ds_escolaridade", "string"), ("dt_criacao", TS)),
     required=("nu_idade_anos",),
+    references=(("id_faixa_etaria", "dim_faixa_etaria"),),
     bounds=(Bound("nu_idade_anos", lo=0),),
     max_length=(("ds_sexo", 1), ("ds_raca_cor", 30), ("ds_escolaridade", 50)),
     audit_columns=("dt_criacao",),
@@ -140,7 +142,7 @@ DIM_MUNICIPIO = TableSpec(
      ("dt_criacao", TS), ("dt_atualizacao", TS)),
     required=("id_estado", "co_ibge_7", "co_ibge_6", "co_mun_res", "ds_municipio"),
     unique=(("co_ibge_7",), ("co_ibge_6",), ("co_mun_res",)),
-    references=(("id_estado", "dim_estado"),),
+    references=(("id_estado", "dim_estado"), ("id_regiao_saude", "dim_regiao_saude")),
     bounds=(Bound("nu_populacao", lo=0, lo_strict=True), Bound("nu_area_km2", lo=0, lo_strict=True)),
     max_length=(("ds_municipio", 100),),
     defaults={"fl_capital": False},
@@ -187,7 +189,9 @@ FATO_INTERNACOES = TableSpec(
      ("ds_competencia", "string"), ("dt_carga_etl", TS)),
     required=("id_municipio", "id_tempo_internacao", "vl_total_internacao", "nu_dias_permanencia"),
     references=(("id_municipio", "dim_municipio"), ("id_cid10_categoria", "dim_cid10_categoria"),
-                ("id_paciente", "dim_paciente"), ("id_desfecho", "dim_desfecho_internacao")),
+                ("id_paciente", "dim_paciente"), ("id_desfecho", "dim_desfecho_internacao"),
+                ("id_estabelecimento", "dim_estabelecimento_saude"), ("id_procedimento", "dim_procedimento"),
+                ("id_tipo_leito", "dim_tipo_leito")),
     day_keys=("id_tempo_internacao", "id_tempo_alta"),
     bounds=(Bound("vl_total_internacao", lo=0), Bound("nu_dias_permanencia", lo=0),
             Bound("nu_dias_uti", lo=0)),
@@ -205,7 +209,85 @@ EXTRATO_INTERNACOES = TableSpec(
         "race", "schooling")),
 )
 
-# Warehouse tables in load order: parents before children.
+
+# Tables of the warehouse that the stored data does not supply. Their specifications let the same
+# readers, checks and loaders handle them when they are loaded; references to them are only checked
+# when they are supplied.
+DIM_REGIAO_GEOGRAFICA = TableSpec(
+    "dim_regiao_geografica",
+    (("id_regiao", "bigint"), ("co_regiao", "smallint"), ("ds_regiao", "string"), ("sg_regiao", "string")),
+    required=("co_regiao", "ds_regiao", "sg_regiao"),
+    unique=(("co_regiao",), ("sg_regiao",)),
+    max_length=(("ds_regiao", 20), ("sg_regiao", 2)),
+)
+
+DIM_REGIAO_SAUDE = TableSpec(
+    "dim_regiao_saude",
+    (("id_regiao_saude", "bigint"), ("id_estado", "bigint"), ("co_regiao_saude", "int"), ("ds_regiao_saude", "string"),
+     ("ds_tipo_regiao", "string")),
+    required=("id_estado", "co_regiao_saude", "ds_regiao_saude"),
+    unique=(("id_estado", "co_regiao_saude"),),
+    references=(("id_estado", "dim_estado"),),
+    max_length=(("ds_regiao_saude", 150), ("ds_tipo_regiao", 50)),
+)
+
+DIM_TEMPO = TableSpec(
+    "dim_tempo",
+    (("id_tempo", "bigint"), ("dt_referencia", "date"), ("nu_ano", "smallint"), ("nu_mes", "smallint"),
+     ("nu_trimestre", "smallint"), ("nu_semestre", "smallint"), ("ds_mes", "string"), ("fl_ano_bissexto", "boolean")),
+    required=("dt_referencia", "nu_ano", "ds_mes", "fl_ano_bissexto"),
+    unique=(("dt_referencia",),),
+    bounds=(Bound("nu_mes", lo=1, hi=12), Bound("nu_trimestre", lo=1, hi=4), Bound("nu_semestre", lo=1, hi=2)),
+    max_length=(("ds_mes", 15),),
+)
+
+DIM_FAIXA_ETARIA = TableSpec(
+    "dim_faixa_etaria",
+    (("id_faixa_etaria", "bigint"), ("ds_faixa_etaria", "string"), ("nu_idade_min", "smallint"),
+     ("nu_idade_max", "smallint"), ("ds_grupo_etario", "string")),
+    required=("ds_faixa_etaria", "nu_idade_min", "nu_idade_max", "ds_grupo_etario"),
+    unique=(("ds_faixa_etaria",),),
+    bounds=(Bound("nu_idade_min", lo=0),),
+    max_length=(("ds_faixa_etaria", 30), ("ds_grupo_etario", 30)),
+)
+
+DIM_ESTABELECIMENTO_SAUDE = TableSpec(
+    "dim_estabelecimento_saude",
+    (("id_estabelecimento", "bigint"), ("id_municipio", "bigint"), ("co_cnes", "int"), ("ds_estabelecimento", "string"),
+     ("ds_natureza_juridica", "string"), ("ds_tipo_unidade", "string"), ("nu_leitos_sus", "smallint"), ("fl_ativo", "boolean")),
+    required=("co_cnes", "ds_estabelecimento"),
+    unique=(("co_cnes",),),
+    references=(("id_municipio", "dim_municipio"),),
+    max_length=(("ds_estabelecimento", 200), ("ds_natureza_juridica", 80), ("ds_tipo_unidade", 80)),
+    defaults={"fl_ativo": True},
+)
+
+DIM_TIPO_LEITO = TableSpec(
+    "dim_tipo_leito",
+    (("id_tipo_leito", "bigint"), ("co_tipo_leito", "string"), ("ds_tipo_leito", "string"), ("fl_critico", "boolean")),
+    required=("co_tipo_leito", "ds_tipo_leito"),
+    unique=(("co_tipo_leito",),),
+    max_length=(("co_tipo_leito", 10), ("ds_tipo_leito", 80)),
+    defaults={"fl_critico": False},
+)
+
+DIM_PROCEDIMENTO = TableSpec(
+    "dim_procedimento",
+    (("id_procedimento", "bigint"), ("co_procedimento", "string"), ("ds_procedimento", "string"),
+     ("vl_referencia_sus", "decimal(10,2)"), ("fl_alto_custo", "boolean")),
+    required=("co_procedimento", "ds_procedimento"),
+    unique=(("co_procedimento",),),
+    bounds=(Bound("vl_referencia_sus", lo=0),),
+    max_length=(("co_procedimento", 10), ("ds_procedimento", 300)),
+    defaults={"fl_alto_custo": False},
+)
+
+OPTIONAL_TABLES: tuple[TableSpec, ...] = (
+    DIM_REGIAO_GEOGRAFICA, DIM_REGIAO_SAUDE, DIM_TEMPO, DIM_FAIXA_ETARIA, DIM_ESTABELECIMENTO_SAUDE,
+    DIM_TIPO_LEITO, DIM_PROCEDIMENTO,
+)
+
+# Supplied warehouse tables in load order: parents before children.
 WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     DIM_ESTADO,
     DIM_CID10_CAPITULO,
@@ -220,7 +302,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     FATO_INTERNACOES,
 )
 
-SPECS: dict[str, TableSpec] = {s.name: s for s in WAREHOUSE_TABLES + (EXTRATO_INTERNACOES,)}
+SPECS: dict[str, TableSpec] = {s.name: s for s in WAREHOUSE_TABLES + OPTIONAL_TABLES + (EXTRATO_INTERNACOES,)}
 
 
 def spec(name: str) -> TableSpec:
