@@ -1,0 +1 @@
+"""Shared pytest fixtures and helpers live in conftest.py, compare.py and warehouse_builder.py."""
