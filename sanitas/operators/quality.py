@@ -257,9 +257,11 @@ def flag_violations(df: DataFrame, table: str, parents: dict[str, DataFrame]) ->
 def _events(s: TableSpec, df: DataFrame, supplied: set[str]) -> DataFrame:
     """One scan of a table fanned out into check events (table_name, kind, rule, key, parent).
 
-    Per row: one 'row' event; one 'rule' event per row-local rule it breaks (day keys included); one
-    'key' event per declared key without a NULL part; one 'ref' event per non-NULL reference to a
-    supplied table. Keys and referenced values are arrays of texts so all tables share one schema.
+    Per row: one 'rule' event per row-local rule it breaks (day keys and a NULL primary key included);
+    one 'key' event per declared key without a NULL part; one 'ref' event per non-NULL reference to a
+    supplied table. Every row yields exactly one primary-key event (a 'key' event, or the 'rule' event
+    of a NULL key), which is what counts the table's rows. Keys and referenced values are arrays of
+    texts so all tables share one schema.
     """
     rules = row_rules(s) + [(f"primary_key:{s.key}", f"{s.key} IS NULL")]
 
@@ -267,8 +269,7 @@ def _events(s: TableSpec, df: DataFrame, supplied: set[str]) -> DataFrame:
         return f"named_struct('kind', '{kind}', 'rule', {rule}, 'key', {key}, 'parent', {parent}, 'keep', {keep})"
 
     none_key, none_text = "CAST(NULL AS array<string>)", "CAST(NULL AS STRING)"
-    events = [ev("row", none_text, none_key, none_text, "true")]
-    events += [ev("rule", _lit(name), none_key, none_text, cond) for name, cond in rules]
+    events = [ev("rule", _lit(name), none_key, none_text, cond) for name, cond in rules]
     for rule, cols in _keys_of(s, True, True):
         events.append(ev("key", _lit(rule), _key_sql(cols), none_text, " AND ".join(f"{c} IS NOT NULL" for c in cols)))
     for col, parent in s.references:
@@ -290,8 +291,8 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
        row per task in the shuffle;
     2. a window over (referenced table, key) tells each reference whether its parent key exists (the
        window holds one row per referencing table and rule plus the parent's own key, never more);
-    3. one aggregation per (table, kind, rule) gives row counts, broken rules, rows of repeated keys
-       and orphaned references, and a window per table attaches the row count.
+    3. one aggregation per (table, kind, rule) gives broken rules, rows of repeated keys, orphaned
+       references and primary-key events, and a window per table sums the latter into the row count.
     No intermediate result is used twice, so nothing is recomputed.
     """
     parts = [_events(s, df, set(tables)) for s, df in _tables(tables)]
@@ -304,15 +305,16 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
         ),
     )
     contribution = F.expr(
-        "CASE WHEN kind IN ('row', 'rule') THEN count "
+        "CASE WHEN kind = 'rule' THEN count "
         "WHEN kind = 'key' AND count > 1 THEN count "
         "WHEN kind = 'ref' AND NOT has_parent THEN count ELSE 0 END"
     )
-    per_rule = matched.groupBy("table_name", "kind", "rule").agg(F.sum(contribution).alias("violations"))
-    sized = per_rule.withColumn(
-        "rows_in_table", F.expr("max(CASE WHEN kind = 'row' THEN violations END) OVER (PARTITION BY table_name)")
+    primary = F.expr("CASE WHEN kind IN ('key', 'rule') AND startswith(rule, 'primary_key:') THEN count ELSE 0 END")
+    per_rule = matched.groupBy("table_name", "kind", "rule").agg(
+        F.sum(contribution).alias("violations"), F.sum(primary).alias("_rows")
     )
-    return sized.where("kind <> 'row' AND violations > 0").selectExpr(
+    sized = per_rule.withColumn("rows_in_table", F.expr("sum(_rows) OVER (PARTITION BY table_name)"))
+    return sized.where("violations > 0").selectExpr(
         "table_name", "rule", "CAST(violations AS BIGINT) AS violations", "CAST(rows_in_table AS BIGINT) AS rows_in_table",
         "try_divide(CAST(violations AS DOUBLE), CAST(rows_in_table AS DOUBLE)) AS share",
     )
