@@ -9,9 +9,12 @@ proves at least as good as any alternative, and packs the remainder best-fit, lo
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -22,33 +25,58 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 #: Pieces of one length are numbered in this many buckets, so that a common length is no single group.
 BUCKETS = 1024
-#: Words whose token ids a task remembers.
-KNOWN_WORDS = 500_000
+#: Words whose token ids a Python worker remembers.
+KNOWN_WORDS = 200_000
+#: A word of letters below U+0100, perhaps with marks behind it.
+PLAIN_WORD = re.compile(r"([A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?]*)")
 
 
-class WordEncoder:
+class _ByteLetters(dict):
+    """Each character as the tokenizer's model spells its bytes, for `str.translate`."""
+
+    def __missing__(self, code: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        self[code] = "".join(s for s, _ in spelled)
+        return self[code]
+
+
+class WordEncoder(dict):
     """Token ids of whole texts as little-endian 32-bit integers.
 
     The tokenizer never joins characters across ASCII white space, so a text's ids are those of its
-    space-separated words in a row, and frequent words need encoding only once.
+    space-separated words in a row, and words are looked up once known. A plain word is in normal form but for
+    its case and splits into letters and marks, so its letters can go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.model, self.spelling = self.tokenizer.model, _ByteLetters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if m := PLAIN_WORD.fullmatch(text):
+            ids = [t.id for t in self.model.tokenize(m[1].lower().translate(self.spelling))]
+            found = struct.pack(f"<{len(ids)}I", *ids) + (self[m[2].encode()] if m[2] else b"")
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
+    def ids(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
+
 
-    def __call__(self, text: str | None) -> bytes:
-        words = (text or "").encode("utf-8", "replace").split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(definition)
 
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -60,11 +88,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
         definition = f.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + END_OF_DOCUMENT.to_bytes(4, "little")
+                ids = encoder.ids(text.as_py()) + END_OF_DOCUMENT.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

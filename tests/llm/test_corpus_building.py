@@ -85,13 +85,14 @@ def test_word_by_word_ids_equal_whole_text_ids(tokenizer_path):
 
     whole = Tokenizer.from_file(tokenizer_path)
     with open(tokenizer_path, encoding="utf-8") as f:
-        encode = packing.WordEncoder(f.read())
+        encoder = packing.WordEncoder(f.read())
     pick = random.Random(4)
     alphabet = [" ", "\n", "\t", "a", "S", "'", "'s", "é", "é", "́", "Σ", "1", "2", "-", "…", "漢", "\x85", "\xa0", "\x1c", "😀", "ß", "İ"]
     texts = [t or "" for t in ODD_TEXTS] + ["".join(pick.choices(alphabet, k=30)) for _ in range(3000)]
+    texts += [f"a{chr(c)}B {chr(c)} {chr(c)}{chr(c)}, x{chr(c)}'s" for c in range(33, 0x250)]
     for text in texts:
         ids = whole.encode(text, add_special_tokens=False).ids
-        assert encode(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text)
+        assert encoder.ids(text) == struct.pack(f"<{len(ids)}I", *ids), repr(text)
 
 
 def levelled(sizes, weights, most):
