@@ -89,5 +89,5 @@ def drop_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataF
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """All `documents`, without passages of 50 words that occurred earlier."""
-    return drop_repeated_passages(read(spark, root, "documents"))
+    """All `documents`, without passages of 50 words that occurred earlier, and their new lengths."""
+    return drop_repeated_passages(read(spark, root, "documents")).withColumn("n_chars", F.length("text").cast("long"))
