@@ -9,9 +9,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.trim(_col(c), F.lit(" \t\n\r\f\v\u00a0"))
+
+
 def clean(c: Column | str) -> Column:
-    """Trimmed text; empty text becomes NULL."""
-    t = F.trim(_col(c))
+    """Stripped text; empty text becomes NULL."""
+    t = strip(c)
     return F.when(t != "", t)
 
 
@@ -35,12 +40,12 @@ def compact_date(c: Column | str) -> Column:
 
 def disease_code3(c: Column | str) -> Column:
     """Trim, upper-case, drop '.', keep the first three characters; empty gives NULL."""
-    t = F.substring(F.regexp_replace(F.upper(F.trim(_col(c))), r"\.", ""), 1, 3)
+    t = F.substring(F.regexp_replace(F.upper(strip(c)), r"\.", ""), 1, 3)
     return F.when(t != "", t)
 
 
 def municipality_code_kind(c: Column | str) -> Column:
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(r"^[0-9]{6}$"), F.lit("ibge6")).when(t.rlike(r"^[0-9]{7}$"), F.lit("ibge7"))
 
 

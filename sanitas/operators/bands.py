@@ -64,12 +64,15 @@ def sanitation_band_lookup(values: DataFrame, value_col: str, bands: DataFrame)
 
 def assign_sanitation_band(df: DataFrame, value_col: str, bands: DataFrame, prefix: str = "") -> DataFrame:
     """Add the computed band id and name for `value_col`; NULL when no band holds the value."""
-    lookup = sanitation_band_lookup(df, value_col, bands).select(
-        F.col(value_col).alias("_band_value"),
-        F.col("id_nivel_saneamento").alias(f"{prefix}id_nivel_saneamento"),
-        F.col("ds_nivel").alias(f"{prefix}ds_nivel"),
+    # All bands, the winner of an overlap first, travel as one row; `df` is neither shuffled nor read twice.
+    all_bands = bands.selectExpr("struct(-nu_perc_min AS low, id_nivel_saneamento AS id, nu_perc_max AS high, ds_nivel AS name) AS b").agg(
+        F.sort_array(F.collect_list("b")).alias("_bands")
     )
-    return df.join(lookup, F.col(value_col) == F.col("_band_value"), "left").drop("_band_value")
+    holds = f"{value_col} >= -b.low AND (b.high IS NULL OR {value_col} < b.high OR b.high = 100 AND {value_col} <= 100)"
+    found = df.crossJoin(F.broadcast(all_bands)).withColumn("_band", F.expr(f"get(filter(_bands, b -> {holds}), 0)"))
+    return found.withColumns({
+        f"{prefix}id_nivel_saneamento": F.col("_band.id"), f"{prefix}ds_nivel": F.col("_band.name"),
+    }).drop("_bands", "_band")
 
 
 def classify_codes(codes: DataFrame, code_col: str, ranges: DataFrame, id_col: str, out_col: str) -> DataFrame:

@@ -29,8 +29,14 @@ def join_disease_hierarchy(
     adm: DataFrame, categories: DataFrame, groups: DataFrame, chapters: DataFrame | None = None
 ) -> DataFrame:
     """Attach category, group and (optionally) chapter codes and flags; unlinked admissions drop."""
-    h = disease_hierarchy(categories, groups, chapters).withColumnRenamed("id_categoria", "id_cid10_categoria")
-    return adm.join(h, "id_cid10_categoria", "inner")
+    # One small table at a time: Spark takes a join of dimensions for as large as their product.
+    linked = adm.join(
+        categories.select(F.col("id_categoria").alias("id_cid10_categoria"), "id_grupo", "co_categoria", "fl_notificacao_compulsoria"),
+        "id_cid10_categoria", "inner",
+    ).join(groups.select("id_grupo", "id_capitulo", "co_grupo", "fl_veiculacao_hidrica", "fl_doenca_cronica"), "id_grupo", "inner")
+    if chapters is not None:
+        linked = linked.join(chapters.select("id_capitulo", "co_capitulo", "fl_infectocontagioso"), "id_capitulo", "inner")
+    return linked
 
 
 def join_dimension(adm: DataFrame, mun: DataFrame, columns: tuple[str, ...] = ("ds_municipio", "id_estado")) -> DataFrame:

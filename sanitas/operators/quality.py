@@ -313,7 +313,10 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     per_rule = matched.groupBy("table_name", "kind", "rule").agg(
         F.sum(contribution).alias("violations"), F.sum(primary).alias("_rows")
     )
-    sized = per_rule.withColumn("rows_in_table", F.expr("sum(_rows) OVER (PARTITION BY table_name)"))
+    # A rule can come from two kinds of events: a primary key is broken by being NULL and by being repeated.
+    sized = per_rule.groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"), F.sum("_rows").alias("_rows")).withColumn(
+        "rows_in_table", F.expr("sum(_rows) OVER (PARTITION BY table_name)")
+    )
     return sized.where("violations > 0").selectExpr(
         "table_name", "rule", "CAST(violations AS BIGINT) AS violations", "CAST(rows_in_table AS BIGINT) AS rows_in_table",
         "try_divide(CAST(violations AS DOUBLE), CAST(rows_in_table AS DOUBLE)) AS share",

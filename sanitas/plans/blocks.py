@@ -156,27 +156,28 @@ def join_admission_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_admissions_df(wh: Warehouse) -> DataFrame:
     """One wide row per admission with every supplied dimension attached through left joins."""
-    from sanitas.plans.reports import banded_indicators
+    from sanitas.plans.reports import join_band_at_admission
 
     adm = wh.fato_internacoes.select(
         "id_internacao", "id_municipio", "id_cid10_categoria", "id_paciente", "id_desfecho", "id_tempo_internacao",
         "vl_total_internacao", "fl_obito",
     )
-    mun = wh.dim_municipio.select("id_municipio", "ds_municipio", "id_estado").join(
-        wh.dim_estado.select("id_estado", "sg_uf"), "id_estado", "left"
-    ).drop("id_estado")
+    mun = wh.dim_municipio.select("id_municipio", "ds_municipio", "id_estado")
     cats = wh.dim_cid10_categoria.select(F.col("id_categoria").alias("id_cid10_categoria"), "co_categoria", "id_grupo")
     grps = wh.dim_cid10_grupo.select("id_grupo", "co_grupo", "id_capitulo")
     chaps = wh.dim_cid10_capitulo.select("id_capitulo", "co_capitulo")
-    disease = cats.join(grps, "id_grupo", "left").join(chaps, "id_capitulo", "left").drop("id_grupo", "id_capitulo")
+    # One small table at a time: Spark takes a join of dimensions for as large as their product.
     out = (
         adm.join(mun, "id_municipio", "left")
-        .join(disease, "id_cid10_categoria", "left")
+        .join(wh.dim_estado.select("id_estado", "sg_uf"), "id_estado", "left")
+        .join(cats, "id_cid10_categoria", "left")
+        .join(grps, "id_grupo", "left")
+        .join(chaps, "id_capitulo", "left")
         .join(wh.dim_paciente.select("id_paciente", "nu_idade_anos", "ds_sexo"), "id_paciente", "left")
         .join(wh.dim_desfecho_internacao.select("id_desfecho", "ds_desfecho"), "id_desfecho", "left")
         .withColumn("dt_internacao", day_to_date("id_tempo_internacao"))
     )
-    out = join_asof(out, banded_indicators(wh), "id_tempo_internacao", ("nu_perc_esgoto_tratado", "ds_nivel"))
+    out = join_band_at_admission(out, wh)
     return out.select(
         "id_internacao", "ds_municipio", "sg_uf", "co_categoria", "co_grupo", "co_capitulo", "nu_idade_anos",
         "ds_sexo", "ds_desfecho", "dt_internacao", "nu_perc_esgoto_tratado", "ds_nivel", "vl_total_internacao",

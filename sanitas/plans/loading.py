@@ -1,26 +1,27 @@
 """Loading jobs: validate, quarantine, append and resynchronise the warehouse.
 
 Jobs that write take the folder to write into. The `(spark, root)` entry points read the warehouse
-under `root` and write into the job's folder under the session's shared checkpoint folder (the same
-folder for the same inputs, so a rerun replaces its own output), then return what they wrote, read
-back from storage.
+under `root`, write under the session's shared checkpoint folder and return what they wrote, read back from
+storage. Appending jobs keep one folder for each warehouse, where loads of several months accumulate and a
+repeated load replaces itself; jobs that make a whole table write it into a new folder each time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sanitas.functions.calendar import day_to_date
-from sanitas.functions.text import valid_competence
+from sanitas.functions.text import strip, valid_competence
 from sanitas.operators import derive, quality
 from sanitas.operators.snapshots import merge_snapshots
 from sanitas.plans.blocks import DEFAULT_LOAD_TIME, ingested_extract
 from sanitas.plans.warehouse_views import monthly_load_control_df
-from sanitas.schema import WAREHOUSE_TABLES
-from sanitas.session import job_dir
+from sanitas.schema import WAREHOUSE_TABLES, spec
+from sanitas.session import job_dir, result_dir
 from sanitas.sources import sinks
 from sanitas.sources.extract import INGEST_COLUMNS, ingest_admissions, read_extract
 from sanitas.sources.warehouse import Warehouse, table_path
@@ -74,13 +75,16 @@ def quarantine_batch(validated: DataFrame, accepted_dir: str, quarantine_dir: st
     spark = validated.sparkSession
     if strict:
         any_bad = validated.agg(F.bool_or(~F.col("accepted")).alias("_bad"))
-        validated = validated.crossJoin(F.broadcast(any_bad)).withColumn(
-            "accepted", F.col("accepted") & ~F.coalesce(F.col("_bad"), F.lit(False))
-        ).drop("_bad")
+        spoilt = F.col("accepted") & F.coalesce(F.col("_bad"), F.lit(False))
+        validated = validated.crossJoin(F.broadcast(any_bad)).withColumns({
+            "failed_rules": F.when(spoilt, F.array(F.lit("batch_rejected"))).otherwise(F.col("failed_rules")),
+            "accepted": F.col("accepted") & ~spoilt,
+        }).drop("_bad")
     staged = validated.checkpoint(eager=True)
     sinks.write_table(staged.where("accepted"), accepted_dir)
     sinks.write_table(staged.where("NOT accepted"), quarantine_dir)
-    return spark.read.parquet(accepted_dir), spark.read.parquet(quarantine_dir)
+    read = spark.read.schema(staged.schema)
+    return read.parquet(accepted_dir), read.parquet(quarantine_dir)
 
 
 # --- registering accepted admissions -------------------------------------------------------------
@@ -124,11 +128,11 @@ def register_extract(
         validate_admissions(typed), f"{target}/_staging/{batch}/accepted", f"{target}/quarantine/{batch}", strict
     )
     table_dir = f"{target}/fato_internacoes"
-    earlier = sinks.read_batches(spark, table_dir, "fato_internacoes", exclude_batch=batch)
-    stored = wh.fato_internacoes if earlier is None else wh.fato_internacoes.unionByName(earlier)
-    rows = register_admissions_df(accepted, stored, wh.dim_desfecho_internacao, load_time)
+    stored_max = derive.max_key(wh.fato_internacoes, "id_internacao").first().max_key
+    start = sinks.first_free_key(spark, target, batch, accepted.count(), stored_max)
+    rows = register_admissions_df(accepted, start, wh.dim_desfecho_internacao, load_time)
     sinks.append_batch(sinks.conform(rows, "fato_internacoes"), table_dir, batch)
-    appended = sinks.conform(spark.read.parquet(f"{table_dir}/{sinks.BATCH_COLUMN}={batch}"), "fato_internacoes")
+    appended = spark.read.schema(spec("fato_internacoes").ddl).parquet(f"{table_dir}/{sinks.BATCH_COLUMN}={batch}")
     return {"raw": raw, "accepted": accepted, "rejected": rejected, "appended": appended, "table_dir": table_dir}
 
 
@@ -175,14 +179,14 @@ def load_warehouse_to(tables: dict[str, DataFrame], target: str) -> DataFrame:
 
 
 def quarantine_admissions(spark: SparkSession, root: str) -> DataFrame:
-    run = job_dir(spark, "quarantine_admissions", root)
+    run = result_dir(spark, "quarantine_admissions")
     typed = ingested_extract(spark, root, keep_raw=True)
     accepted, rejected = quarantine_batch(validate_admissions(typed), f"{run}/accepted", f"{run}/quarantine")
     return accepted.unionByName(rejected)
 
 
 def register_admissions(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    run = job_dir(spark, "register_admissions", root, load_time)
+    run = job_dir(spark, "register_admissions", root)
     out = register_extract(spark, root, table_path(root, "extrato_internacoes"), run, load_time)
     return out["appended"].select(*REGISTER_COLUMNS)
 
@@ -201,12 +205,12 @@ def monthly_refresh_run(
     appended = sinks.read_batches(spark, out["table_dir"], "fato_internacoes")
     everything = wh.fato_internacoes.unionByName(appended)
     synced = derive.sync_death_flag(everything, wh.dim_desfecho_internacao)
-    synced_dir = f"{target}/fato_internacoes_synced"
+    synced_dir = f"{target}/fato_internacoes_synced/{uuid.uuid4().hex}"
     sinks.write_table(
         synced.withColumn("_competencia", F.when(valid_competence("ds_competencia"), F.col("ds_competencia"))),
         synced_dir, ("_competencia",), ("id_municipio", "id_tempo_internacao"),
     )
-    current = sinks.conform(spark.read.parquet(synced_dir), "fato_internacoes")
+    current = spark.read.schema(spec("fato_internacoes").ddl).parquet(synced_dir)
     control = monthly_load_control_df(current)
     sinks.write_table(control, f"{target}/vw_controle_carga_mensal")
     current.createOrReplaceTempView("fato_internacoes_atual")
@@ -220,14 +224,14 @@ def monthly_refresh_run(
 
 
 def monthly_refresh(spark: SparkSession, root: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    run = job_dir(spark, "monthly_refresh", root, load_time)
+    run = job_dir(spark, "monthly_refresh", root)
     return monthly_refresh_run(spark, root, table_path(root, "extrato_internacoes"), run, load_time)
 
 
 def sync_death_flag(spark: SparkSession, root: str) -> DataFrame:
     """Resynchronise every admission's death flag; the corrected table goes to a new location."""
     wh = Warehouse(spark, root)
-    run = job_dir(spark, "sync_death_flag", root)
+    run = result_dir(spark, "sync_death_flag")
     synced = derive.sync_death_flag(wh.fato_internacoes, wh.dim_desfecho_internacao)
     sinks.write_table(synced, f"{run}/fato_internacoes")
     return spark.read.parquet(f"{run}/fato_internacoes").select("id_internacao", "fl_obito")
@@ -241,7 +245,7 @@ def upsert_snapshots(existing: DataFrame, incoming: DataFrame | None = None) ->
 
 def upsert_indicator_snapshots(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    run = job_dir(spark, "upsert_indicator_snapshots", root)
+    run = result_dir(spark, "upsert_indicator_snapshots")
     sinks.write_table(upsert_snapshots(wh.fato_indicadores_sociais), f"{run}/fato_indicadores_sociais")
     return spark.read.parquet(f"{run}/fato_indicadores_sociais").select(
         "id_municipio", "id_tempo", "id_indicador", "id_nivel_saneamento", "nu_perc_esgoto_tratado",
@@ -252,18 +256,18 @@ def upsert_indicator_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def build_investments_df(lines: DataFrame) -> DataFrame:
     """Investment lines at (municipality, day, trimmed type) grain; repeated lines are summed."""
-    return lines.groupBy("id_municipio", "id_tempo", F.trim("ds_tipo_investimento").alias("ds_tipo_investimento")).agg(
+    return lines.groupBy("id_municipio", "id_tempo", strip("ds_tipo_investimento").alias("ds_tipo_investimento")).agg(
         F.sum("vl_investimento").cast("decimal(15,2)").alias("vl_investimento"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def build_investments(spark: SparkSession, root: str) -> DataFrame:
-    run = job_dir(spark, "build_investments", root)
+    run = result_dir(spark, "build_investments")
     sinks.write_table(build_investments_df(Warehouse(spark, root).dim_investimento_infraestrutura), f"{run}/dim_investimento_infraestrutura")
     return spark.read.parquet(f"{run}/dim_investimento_infraestrutura")
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    run = job_dir(spark, "load_warehouse", root)
+    run = result_dir(spark, "load_warehouse")
     return load_warehouse_to({s.name: wh.table(s.name) for s in WAREHOUSE_TABLES}, run)

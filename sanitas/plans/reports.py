@@ -69,12 +69,13 @@ def rolling_municipal_spend_df(adm: DataFrame) -> DataFrame:
     )
 
 
-def banded_indicators(wh: Warehouse) -> DataFrame:
-    """Every stored snapshot with the computed band of its coverage as `ds_nivel` (the stored band is
-    not trusted). Banding the snapshot table, not the admissions, keeps the lookup over a small table
-    and lets the as-of join carry the band."""
-    ind = wh.fato_indicadores_sociais.drop("id_nivel_saneamento")
-    return assign_sanitation_band(ind, "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento)
+def join_band_at_admission(adm: DataFrame, wh: Warehouse) -> DataFrame:
+    """Attach the coverage in force at admission and its computed band (the stored band is not trusted).
+
+    The plain snapshots are joined first: their size is known, so Spark can broadcast them.
+    """
+    adm = join_asof(adm, wh.fato_indicadores_sociais, "id_tempo_internacao", ("nu_perc_esgoto_tratado",))
+    return assign_sanitation_band(adm, "nu_perc_esgoto_tratado", wh.dim_nivel_saneamento)
 
 
 def banded_snapshots(wh: Warehouse) -> DataFrame:
@@ -140,7 +141,7 @@ def mortality_by_age_and_sanitation_df(wh: Warehouse) -> DataFrame:
     adm = wh.fato_internacoes.select("id_paciente", "id_municipio", "id_tempo_internacao", "fl_obito")
     ages = wh.dim_paciente.select("id_paciente", age_band_id("nu_idade_anos").alias("band_id")).where(F.col("band_id").isNotNull())
     adm = adm.join(ages, "id_paciente", "inner")
-    adm = join_asof(adm, banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",)).where(F.col("ds_nivel").isNotNull())
+    adm = join_band_at_admission(adm, wh).where(F.col("ds_nivel").isNotNull())
     return adm.groupBy("band_id", "ds_nivel").agg(
         F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("fl_obito")).alias("deaths")
     ).withColumn("death_rate", F.col("deaths") / F.col("admissions"))
@@ -149,7 +150,7 @@ def mortality_by_age_and_sanitation_df(wh: Warehouse) -> DataFrame:
 def icu_use_by_sanitation_df(wh: Warehouse) -> DataFrame:
     """Intensive-care use by the computed band of the coverage in force at admission (NULL band kept)."""
     adm = wh.fato_internacoes.select("id_municipio", "id_tempo_internacao", "nu_dias_uti")
-    adm = join_asof(adm, banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",))
+    adm = join_band_at_admission(adm, wh)
     return adm.groupBy("ds_nivel").agg(
         F.count(F.lit(1)).alias("admissions"),
         F.count_if(F.col("nu_dias_uti") > 0).alias("icu_admissions"),
@@ -299,9 +300,10 @@ def coverage_trend_per_municipality_df(ind: DataFrame) -> DataFrame:
 
 def waterborne_seasonality_df(wh: Warehouse) -> DataFrame:
     """Share of waterborne admissions by calendar month over all years."""
+    categories = wh.dim_cid10_categoria.select(F.col("id_categoria").alias("id_cid10_categoria"), "id_grupo")
     groups = wh.dim_cid10_grupo.select("id_grupo", "fl_veiculacao_hidrica")
-    flags = wh.dim_cid10_categoria.select(F.col("id_categoria").alias("id_cid10_categoria"), "id_grupo").join(groups, "id_grupo", "inner")
-    adm = wh.fato_internacoes.select("id_cid10_categoria", "id_tempo_internacao").join(flags, "id_cid10_categoria", "left")
+    adm = wh.fato_internacoes.select("id_cid10_categoria", "id_tempo_internacao").join(categories, "id_cid10_categoria", "left")
+    adm = adm.join(groups, "id_grupo", "left")
     return adm.groupBy(F.month(day_to_date("id_tempo_internacao")).cast("int").alias("nu_mes")).agg(
         F.count(F.lit(1)).alias("admissions"),
         F.count_if(F.coalesce(F.col("fl_veiculacao_hidrica"), F.lit(False))).alias("waterborne"),
@@ -363,7 +365,7 @@ def stay_by_disease_group_and_band_df(wh: Warehouse, accuracy: int = 10000) -> D
         .where(F.col("nu_dias_permanencia") >= 0),
         wh.dim_cid10_categoria, wh.dim_cid10_grupo,
     )
-    adm = join_asof(adm, banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",))
+    adm = join_band_at_admission(adm, wh)
     q = F.percentile_approx(F.col("nu_dias_permanencia").cast("double"), [0.5, 0.9], accuracy)
     return adm.groupBy("co_grupo", "ds_nivel").agg(
         F.count(F.lit(1)).alias("admissions"),

@@ -1,9 +1,10 @@
-SELECT m.ds_municipio, ns.ds_nivel, count(f.id_internacao) AS total_obitos
-FROM fato_internacoes f
-JOIN dim_cid10_categoria c ON f.id_cid10_categoria = c.id_categoria
-JOIN dim_cid10_grupo g ON c.id_grupo = g.id_grupo
-JOIN dim_municipio m ON f.id_municipio = m.id_municipio
-JOIN fato_indicadores_sociais s ON m.id_municipio = s.id_municipio
-JOIN dim_nivel_saneamento ns ON s.id_nivel_saneamento = ns.id_nivel_saneamento
-WHERE g.fl_doenca_cronica AND f.fl_obito
-GROUP BY m.ds_municipio, ns.ds_nivel
+WITH chronic AS (
+  SELECT id_categoria FROM dim_cid10_categoria WHERE id_grupo IN (SELECT id_grupo FROM dim_cid10_grupo WHERE fl_doenca_cronica)
+), deaths AS (
+  SELECT id_municipio, count(*) AS died FROM fato_internacoes
+  WHERE fl_obito AND id_cid10_categoria IN (SELECT id_categoria FROM chronic) GROUP BY ALL
+), times_in_band AS (
+  SELECT id_municipio, ds_nivel, count(*) AS times FROM fato_indicadores_sociais JOIN dim_nivel_saneamento USING (id_nivel_saneamento) GROUP BY ALL
+)
+SELECT ds_municipio, ds_nivel, CAST(sum(died * times) AS BIGINT) AS total_obitos
+FROM dim_municipio JOIN deaths USING (id_municipio) JOIN times_in_band USING (id_municipio) GROUP BY ALL

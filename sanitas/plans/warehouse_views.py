@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sanitas.functions.numeric import mean_half_up
 from sanitas.operators.joins import join_disease_hierarchy
 from sanitas.operators.snapshots import join_asof
+from sanitas.schema import WAREHOUSE_TABLES
 from sanitas.sources.warehouse import Warehouse
 
 BENCHMARK_MESSAGE = "A economia projetada é baseada na média ideal de: "
@@ -108,36 +109,17 @@ def benchmark_admission_cost_aligned_df(wh: Warehouse, above: float = SERVED_ABO
     return _benchmark_row(total)
 
 
-# Spark SQL text of the two views over the registered warehouse tables.
-VIEW_CHRONIC_MORTALITY_SQL = """
-SELECT m.ds_municipio, ns.ds_nivel, COUNT(f.id_internacao) AS total_obitos
-FROM fato_internacoes f
-JOIN dim_cid10_categoria c ON f.id_cid10_categoria = c.id_categoria
-JOIN dim_cid10_grupo g ON c.id_grupo = g.id_grupo
-JOIN dim_municipio m ON f.id_municipio = m.id_municipio
-JOIN fato_indicadores_sociais s ON m.id_municipio = s.id_municipio
-JOIN dim_nivel_saneamento ns ON s.id_nivel_saneamento = ns.id_nivel_saneamento
-WHERE g.fl_doenca_cronica AND f.fl_obito
-GROUP BY m.ds_municipio, ns.ds_nivel
-"""
-
-VIEW_MONTHLY_LOAD_SQL = """
-SELECT date_format(dt_carga_etl, 'yyyy-MM') AS mes_referencia, COUNT(*) AS registros_processados
-FROM fato_internacoes GROUP BY date_format(dt_carga_etl, 'yyyy-MM')
-"""
-
-
 def register_views_df(wh: Warehouse, tables: tuple[str, ...]) -> DataFrame:
     """Expose the warehouse tables and both views to SQL users as temporary views.
 
-    Returns the catalogue of registered names. SQL users then write joins, subqueries and common table
-    expressions over them with `spark.sql`.
+    SQL users then write joins, subqueries and common table expressions over them with `spark.sql`. Returns
+    the deaths per sanitation band, found that way.
     """
     spark = wh.spark
     for name in tables:
         wh.table(name).createOrReplaceTempView(name)
-    spark.sql(VIEW_CHRONIC_MORTALITY_SQL).createOrReplaceTempView("vw_mortalidade_cronica_saneamento")
-    spark.sql(VIEW_MONTHLY_LOAD_SQL).createOrReplaceTempView("vw_controle_carga_mensal")
+    chronic_mortality_by_sanitation_df(wh).createOrReplaceTempView("vw_mortalidade_cronica_saneamento")
+    monthly_load_control_df(wh.fato_internacoes).createOrReplaceTempView("vw_controle_carga_mensal")
     return spark.sql(
         """
         WITH deaths AS (SELECT ds_nivel, SUM(total_obitos) AS total_obitos
@@ -172,6 +154,4 @@ def benchmark_admission_cost_aligned(spark: SparkSession, root: str) -> DataFram
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
-    tables = ("fato_internacoes", "dim_cid10_categoria", "dim_cid10_grupo", "dim_municipio",
-              "fato_indicadores_sociais", "dim_nivel_saneamento")
-    return register_views_df(Warehouse(spark, root), tables)
+    return register_views_df(Warehouse(spark, root), tuple(s.name for s in WAREHOUSE_TABLES))

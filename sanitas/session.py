@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,12 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
 RUN_LAYOUT_VERSION = "1"
 
 
+def result_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run's result, so that results of earlier runs stay readable."""
+    return f"{shared_dir(spark)}/sanitas-runs/{job}/{uuid.uuid4().hex}"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     """The output folder of one job for the given inputs, under the shared folder.
 
     The same job and inputs always give the same folder, so a job stopped part-way and started again
     resumes its stream checkpoint or replaces its own earlier output instead of starting a second
-    copy. Nothing is ever removed.
+    copy. Loads of several months into one warehouse share a folder. Nothing is ever removed.
     """
     key = "\x1f".join([RUN_LAYOUT_VERSION, job, *(str(i) for i in inputs)])
     return f"{shared_dir(spark)}/sanitas-runs/{job}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"

@@ -30,6 +30,35 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), so
     writer.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame | None:
+    """The Parquet files at `path` with the given schema; None if there is no such folder yet."""
+    reader = spark.read.schema(schema)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+KEY_RANGE = "batch string, start_after bigint, rows bigint"
+
+
+def first_free_key(spark: SparkSession, target: str, batch_id: str, rows: int, stored_max: int) -> int:
+    """The largest key taken before this batch, and a note of the keys it takes.
+
+    A batch that is loaded again with as many rows gets its keys again; otherwise keys continue after the
+    stored table and all other batches. Only the notes are read, one row for each batch.
+    """
+    noted = read_if_present(spark, f"{target}/_keys/*", KEY_RANGE)
+    taken = {r.batch: (r.start_after, r.rows) for r in noted.collect()} if noted is not None else {}
+    if batch_id in taken and taken[batch_id][1] == rows:
+        return taken[batch_id][0]
+    start = max([stored_max, *(first + n for name, (first, n) in taken.items() if name != batch_id)])
+    spark.createDataFrame([(batch_id, start, rows)], KEY_RANGE).coalesce(1).write.mode("overwrite").parquet(f"{target}/_keys/{batch_id}")
+    return start
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the table's declared columns in order, adding missing ones as typed NULLs."""
     s = spec(table)
@@ -53,9 +82,8 @@ def read_batches(spark: SparkSession, table_dir: str, table: str, exclude_batch:
 
     Returns None when no batch has been written yet.
     """
-    try:
-        df = spark.read.option("basePath", table_dir).parquet(f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=*")
-    except AnalysisException:
+    df = read_if_present(spark, f"{table_dir.rstrip('/')}/{BATCH_COLUMN}=*", f"{spec(table).ddl}, {BATCH_COLUMN} string", table_dir)
+    if df is None:
         return None
     if exclude_batch is not None:
         df = df.where(F.col(BATCH_COLUMN) != exclude_batch)

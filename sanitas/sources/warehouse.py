@@ -7,11 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sanitas.schema import TableSpec, spec
 
 
-# Paths whose stored schema has been checked, per Spark application: the check reads file metadata
-# on the driver, so it runs once per table and application rather than once per query.
-_VERIFIED: set[tuple[str, str]] = set()
-
-
 class SchemaMismatch(ValueError):
     """A stored file whose columns do not carry the declared types."""
 
@@ -29,24 +24,23 @@ def scan_table(spark: SparkSession, root: str, name: str, verify: bool = True) -
     """
     s: TableSpec = spec(name)
     path = table_path(root, s.name)
-    if verify and (spark.sparkContext.applicationId, path) not in _VERIFIED:
+    if verify:
         found = spark.read.parquet(path)
         stored = {f.name: f.dataType.simpleString() for f in found.schema.fields}
         problems = [
             f"{c}: declared {t}, stored {stored.get(c, 'missing')}"
             for c, t in s.columns
-            if stored.get(c) != t and not (c in _partition_columns(found) and t == "string")
+            if stored.get(c) != t and not (t == "string" and _is_partition_column(found, c))
         ]
         if problems:
             raise SchemaMismatch(f"{s.name} at {path}: " + "; ".join(problems))
-        _VERIFIED.add((spark.sparkContext.applicationId, path))
     return spark.read.schema(s.ddl).parquet(path)
 
 
-def _partition_columns(df: DataFrame) -> set[str]:
-    """Columns that a partitioned table keeps in folder names (their type is inferred from text)."""
-    files = df.inputFiles()
-    return {seg.split("=", 1)[0] for seg in files[0].split("/") if "=" in seg} if files else set()
+def _is_partition_column(df: DataFrame, column: str) -> bool:
+    """Whether a partitioned table keeps the column in folder names (its type is then inferred from text)."""
+    row = df.select("_metadata.file_path").first()
+    return row is not None and f"/{column}=" in row.file_path
 
 
 class Warehouse:

@@ -10,21 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sanitas.functions.text import clean, compact_date, disease_code3
 from sanitas.operators.bands import in_segment, range_segments
+from sanitas.operators.derive import max_key
 from sanitas.operators.quality import failed_rules_column
 from sanitas.plans.loading import (
-    REGISTER_COLUMNS,
     admission_batch_rules,
     quarantine_batch,
     register_admissions_df,
     validate_admissions,
 )
-from sanitas.schema import EXTRATO_INTERNACOES
+from sanitas.schema import EXTRATO_INTERNACOES, spec
 from sanitas.sources import sinks
 from sanitas.sources.extract import ingest_admissions, resolve_municipality
 from sanitas.sources.warehouse import Warehouse
@@ -32,11 +31,9 @@ from sanitas.sources.warehouse import Warehouse
 WATERBORNE_ALERT_THRESHOLD = 3
 
 
-def read_extract_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_extract_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The extract folder as a file stream of Parquet files with the declared all-text schema."""
     reader = spark.readStream.schema(EXTRATO_INTERNACOES.ddl)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -53,10 +50,8 @@ def _batch_name(prefix: str, batch_id: int) -> str:
 
 
 def _read_parts(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(f"{folder}/batch=*")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = sinks.read_if_present(spark, f"{folder}/batch=*", schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 # --- appending the stream to the admission table ------------------------------------------------
@@ -69,11 +64,11 @@ def start_admission_stream(
     """Register each micro-batch as a batch load does and append it to `target`/fato_internacoes.
 
     Batch b is stamped `load_time + b seconds`, a pure function of the batch, so a replayed batch is
-    identical. Keys continue after the stored table and all other committed batches; because batches
-    run in order, a replay sees the same earlier batches and gets the same keys.
+    identical. Keys continue after the stored table and all other batches; a replay gets its keys again.
     """
     wh = Warehouse(spark, root)
     table_dir = f"{target}/fato_internacoes"
+    stored_max = max_key(wh.fato_internacoes, "id_internacao").first().max_key
 
     def process(batch: DataFrame, batch_id: int) -> None:
         name = _batch_name("stream", batch_id)
@@ -81,10 +76,9 @@ def start_admission_stream(
         accepted, _ = quarantine_batch(
             validate_admissions(typed), f"{target}/_staging/{name}/accepted", f"{target}/quarantine/{name}"
         )
-        earlier = sinks.read_batches(spark, table_dir, "fato_internacoes", exclude_batch=name)
-        stored = wh.fato_internacoes if earlier is None else wh.fato_internacoes.unionByName(earlier)
+        start = sinks.first_free_key(spark, target, name, accepted.count(), stored_max)
         stamp = load_time + dt.timedelta(seconds=batch_id)
-        rows = register_admissions_df(accepted, stored, wh.dim_desfecho_internacao, stamp)
+        rows = register_admissions_df(accepted, start, wh.dim_desfecho_internacao, stamp)
         sinks.append_batch(sinks.conform(rows, "fato_internacoes"), table_dir, name)
 
     return _run(source.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -94,7 +88,7 @@ def streamed_admissions(spark: SparkSession, target: str) -> DataFrame:
     """Rows the admission stream has appended so far."""
     df = sinks.read_batches(spark, f"{target}/fato_internacoes", "fato_internacoes")
     if df is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in REGISTER_COLUMNS)).limit(0)
+        return spark.createDataFrame([], spec("fato_internacoes").ddl)
     return df
 
 
