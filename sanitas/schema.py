@@ -210,7 +210,12 @@ EXTRATO_INTERNACOES = TableSpec(
 )
 
 
-# Tables of the warehouse that the stored data does not supply. Their specifications let the same
+EXTRATO_INVESTIMENTOS = TableSpec(
+    "extrato_investimentos", tuple((c, "string") for c in ("municipality_code", "investment_date", "investment_type", "amount"))
+)
+
+
+# Further tables of the warehouse, which a store may lack. Their specifications let the same
 # readers, checks and loaders handle them when they are loaded; references to them are only checked
 # when they are supplied.
 DIM_REGIAO_GEOGRAFICA = TableSpec(
@@ -253,7 +258,7 @@ DIM_FAIXA_ETARIA = TableSpec(
 
 DIM_ESTABELECIMENTO_SAUDE = TableSpec(
     "dim_estabelecimento_saude",
-    (("id_estabelecimento", "bigint"), ("id_municipio", "bigint"), ("co_cnes", "int"), ("ds_estabelecimento", "string"),
+    (("id_estabelecimento", "bigint"), ("id_municipio", "bigint"), ("co_cnes", "bigint"), ("ds_estabelecimento", "string"),
      ("ds_natureza_juridica", "string"), ("ds_tipo_unidade", "string"), ("nu_leitos_sus", "smallint"), ("fl_ativo", "boolean")),
     required=("co_cnes", "ds_estabelecimento"),
     unique=(("co_cnes",),),
@@ -302,7 +307,7 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     FATO_INTERNACOES,
 )
 
-SPECS: dict[str, TableSpec] = {s.name: s for s in WAREHOUSE_TABLES + OPTIONAL_TABLES + (EXTRATO_INTERNACOES,)}
+SPECS: dict[str, TableSpec] = {s.name: s for s in WAREHOUSE_TABLES + OPTIONAL_TABLES + (EXTRATO_INTERNACOES, EXTRATO_INVESTIMENTOS)}
 
 
 def spec(name: str) -> TableSpec:

@@ -30,7 +30,7 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet", **options
     return reader.options(**options).format(fmt).load(path)
 
 
-def _unique_lookup(df: DataFrame, code: str, key: str, *extra: str) -> DataFrame:
+def unique_lookup(df: DataFrame, code: str, key: str, *extra: str) -> DataFrame:
     """One row per business code: the lowest surrogate key wins when a code repeats."""
     best = F.min(F.struct(F.col(key), *[F.col(c) for c in extra]))
     return df.where(F.col(code).isNotNull()).groupBy(code).agg(best.alias("_m")).select(
@@ -40,10 +40,10 @@ def _unique_lookup(df: DataFrame, code: str, key: str, *extra: str) -> DataFrame
 
 def municipality_lookup(mun: DataFrame) -> DataFrame:
     """(code_kind, code, id_municipio) for both official codes, one id per code."""
-    six = _unique_lookup(mun, "co_ibge_6", "id_municipio").select(
+    six = unique_lookup(mun, "co_ibge_6", "id_municipio").select(
         F.lit("ibge6").alias("code_kind"), F.col("co_ibge_6").alias("code"), "id_municipio"
     )
-    seven = _unique_lookup(mun, "co_ibge_7", "id_municipio").select(
+    seven = unique_lookup(mun, "co_ibge_7", "id_municipio").select(
         F.lit("ibge7").alias("code_kind"), F.col("co_ibge_7").alias("code"), "id_municipio"
     )
     return six.unionByName(seven)
@@ -62,12 +62,12 @@ def resolve_municipality(df: DataFrame, code_col: str, mun: DataFrame, out_col:
     return keyed.join(lookup, cond, "left").drop("_m_kind", "_m_code", "_code")
 
 
-def ingest_admissions(raw: DataFrame, categories: DataFrame, mun: DataFrame, outcomes: DataFrame, keep_raw: bool = False) -> DataFrame:
+def ingest_admissions(raw: DataFrame, categories: DataFrame, mun: DataFrame, outcomes: DataFrame, keep_raw: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw extract and resolve its codes; one row per extract line, repeats kept.
 
     Unresolvable codes give NULL keys and never drop a line, so validation can report them. With
     `keep_raw`, the helper columns `_disease_text` and `_outcome_text` (the cleaned raw codes) stay
-    for the foreign-key rules of the quarantine step.
+    for the foreign-key rules of the quarantine step; `carry` names raw columns to keep as they are.
     """
     typed = raw.select(
         clean("aih").alias("co_aih"),
@@ -83,11 +83,12 @@ def ingest_admissions(raw: DataFrame, categories: DataFrame, mun: DataFrame, out
         integer_text("icu_days").alias("nu_dias_uti"),
         clean("outcome_code").alias("_outcome_text"),
         integer_text("outcome_code", "int").alias("_outcome_code"),
+        *carry,
     )
-    cat = _unique_lookup(categories, "co_categoria", "id_categoria").select(
+    cat = unique_lookup(categories, "co_categoria", "id_categoria").select(
         F.col("co_categoria").alias("_c_code"), F.col("id_categoria").alias("id_cid10_categoria")
     )
-    out = _unique_lookup(outcomes, "co_desfecho", "id_desfecho", "fl_obito").select(
+    out = unique_lookup(outcomes, "co_desfecho", "id_desfecho", "fl_obito").select(
         F.col("co_desfecho").cast("int").alias("_o_code"), "id_desfecho", "fl_obito"
     )
     resolved = (
@@ -95,7 +96,7 @@ def ingest_admissions(raw: DataFrame, categories: DataFrame, mun: DataFrame, out
         .join(out, F.col("_outcome_code") == F.col("_o_code"), "left")
     )
     resolved = resolve_municipality(resolved, "municipality_code", mun)
-    cols = list(INGEST_COLUMNS) + (["_disease_text", "_outcome_text"] if keep_raw else [])
+    cols = list(INGEST_COLUMNS) + list(carry) + (["_disease_text", "_outcome_text"] if keep_raw else [])
     return resolved.select(*cols)
 
 

@@ -25,6 +25,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_folder() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return f"{data_root()}/sf0.01"
