@@ -1,11 +1,9 @@
-"""What the corpus operators share: reading tables, cutting lineage, and the notion of a word."""
+"""What the corpus operators share: reading tables and the notion of a word."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sanitas.session import shared_dir
-
 #: ASCII white space separates words; every other character belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -13,13 +11,3 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
-
-
-def settle(df: DataFrame) -> DataFrame:
-    """Write `df` to the cluster's checkpoint folder and continue from there.
-
-    Later steps read the same rows in the same partitions even if executors are lost, and nothing
-    before this point is computed twice.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sanitas.llm.common import SPACE, read, settle
+from sanitas.llm.common import SPACE, read
+from sanitas.session import settle
 
 HASH_BITS = 48
 #: Fingerprints that one owner receives, about; copies within a partition are sent once.

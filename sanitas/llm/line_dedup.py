@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sanitas.llm.common import WORD, read, settle
+from sanitas.llm.common import WORD, read
+from sanitas.session import settle
 
 PASSAGE_WORDS = 50
 DOC = ["doc_id", "text_hash"]
