@@ -110,10 +110,15 @@ def snapshot_gaps_df(wh: Warehouse, years: tuple[int, int] = REPORT_YEARS) -> Da
 
 
 def duplicate_admission_replays_df(adm: DataFrame) -> DataFrame:
-    """Groups of admissions equal in every column but id and load time (NULL equal to NULL)."""
+    """Groups of admissions equal in every column but id and load time (NULL equal to NULL).
+
+    Few admissions are replays, so rows whose hash occurs once are left out before rows are compared.
+    """
     content = [c for c in adm.columns if c not in ("id_internacao", "dt_carga_etl")]
+    row_hash = F.xxhash64(*content).alias("_hash")
+    repeated = adm.select(row_hash).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
     return (
-        adm.groupBy(*content)
+        adm.select("*", row_hash).join(repeated, "_hash", "left_semi").groupBy(*content)
         .agg(
             F.min("id_internacao").alias("first_id"),
             F.count(F.lit(1)).alias("copies"),
@@ -246,15 +251,18 @@ def capital_vs_interior_cost_df(wh: Warehouse) -> DataFrame:
 
 
 def disease_cost_rollup_df(wh: Warehouse) -> DataFrame:
-    """Admissions and cost rolled up category -> group -> chapter -> total."""
-    adm = join_disease_hierarchy(
-        wh.fato_internacoes.select("id_cid10_categoria", "vl_total_internacao"),
-        wh.dim_cid10_categoria, wh.dim_cid10_grupo, wh.dim_cid10_capitulo,
+    """Admissions and cost rolled up category -> group -> chapter -> total.
+
+    Admissions are summed per category first: a rollup makes a copy of its input for each level.
+    """
+    per_category = wh.fato_internacoes.groupBy("id_cid10_categoria").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("vl_total_internacao").alias("cost")
     )
+    adm = join_disease_hierarchy(per_category, wh.dim_cid10_categoria, wh.dim_cid10_grupo, wh.dim_cid10_capitulo)
     level = F.grouping_id("co_capitulo", "co_grupo", "co_categoria")
     return adm.rollup("co_capitulo", "co_grupo", "co_categoria").agg(
-        F.count(F.lit(1)).alias("admissions"),
-        F.sum("vl_total_internacao").cast("decimal(22,2)").alias("total_cost"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("admissions"),
+        F.sum("cost").cast("decimal(22,2)").alias("total_cost"),
         level.alias("_level"),
     ).select(
         F.when(F.col("_level") == 0, "category").when(F.col("_level") == 1, "group")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sanitas.functions.calendar import date_to_day
 from sanitas.functions.text import clean
@@ -154,14 +154,27 @@ def ingest_disease_codes(chapters: DataFrame, groups: DataFrame, categories: Dat
 # --- social indicators -------------------------------------------------------------------------
 
 
+def _indicator_date() -> Column:
+    text_date = clean("reference_date")
+    return F.coalesce(F.try_to_date(text_date, "yyyy-MM-dd"), F.try_to_date(text_date, "yyyyMMdd"))
+
+
+def unplaced_indicators(raw: DataFrame, mun: DataFrame) -> DataFrame:
+    """Raw indicator lines that `normalise_indicators` leaves out, with the reasons as `failed_rules`."""
+    placed = resolve_municipality(raw, "municipality_code", mun).withColumn("_day", _indicator_date())
+    return placed.select(*raw.columns, F.expr("""array_compact(array(
+        if(id_municipio IS NULL, 'not_null:id_municipio', NULL), if(_day IS NULL, 'not_null:id_tempo', NULL)))""").alias("failed_rules")
+    ).where("size(failed_rules) > 0")
+
+
 def normalise_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame, load_time: dt.datetime) -> DataFrame:
     """Type a raw indicator file at (municipality, date) grain, resolving codes and bands.
 
-    Dates are ISO (yyyy-MM-dd) or compact (yyyyMMdd). Unresolvable municipalities or dates drop, as
-    the grain needs both. Repeated (municipality, date) lines collapse to one by the merge rule.
+    Dates are ISO (yyyy-MM-dd) or compact (yyyyMMdd). Lines without a known municipality or a date are left
+    out, as the grain needs both; `unplaced_indicators` has them. Repeated (municipality, date) lines
+    collapse to one by the merge rule.
     """
-    text_date = clean("reference_date")
-    day = F.coalesce(F.try_to_date(text_date, "yyyy-MM-dd"), F.try_to_date(text_date, "yyyyMMdd"))
+    day = _indicator_date()
     typed = resolve_municipality(raw, "municipality_code", mun).select(
         "id_municipio",
         date_to_day(day).alias("id_tempo"),
@@ -182,6 +195,8 @@ def normalise_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame, load_
 
 
 def ingest_social_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame, target: str, load_time: dt.datetime) -> DataFrame:
+    """Write the indicator table, and lines that can't be placed to quarantine; return the table."""
     spark = raw.sparkSession
+    sinks.write_table(unplaced_indicators(raw, mun), f"{target}/_quarantine/fato_indicadores_sociais")
     sinks.write_table(normalise_indicators(raw, mun, bands, load_time), table_path(target, "fato_indicadores_sociais"))
     return spark.read.parquet(table_path(target, "fato_indicadores_sociais"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sanitas.operators import derive
 from sanitas.plans import blocks, loading
+from sanitas.sources import reference_lists
 from sanitas.sources.warehouse import Warehouse, table_path
 from tests.warehouse_builder import write_tables
 
@@ -110,3 +111,13 @@ def test_load_warehouse_cascades_rejections_and_reruns_identically(spark):
     again = {r.table_name: (r.rows_in, r.rows_accepted, r.rows_rejected) for r in loading.load_warehouse_to(tables, target).collect()}
     assert again == counts
     assert [r.id_internacao for r in Warehouse(spark, target).fato_internacoes.collect()] == [1]
+
+
+def test_indicator_lines_without_place_or_date_go_to_quarantine(spark):
+    mun = spark.createDataFrame([(1, 100001, 1000017)], "id_municipio bigint, co_ibge_6 bigint, co_ibge_7 bigint")
+    lines = spark.createDataFrame([("100001", "2020-01-01"), ("100001", "soon"), ("999999", None), (None, "20200101")], "municipality_code string, reference_date string")
+    found = {(r.municipality_code, r.reference_date): r.failed_rules for r in reference_lists.unplaced_indicators(lines, mun).collect()}
+    assert found == {
+        ("100001", "soon"): ["not_null:id_tempo"], ("999999", None): ["not_null:id_municipio", "not_null:id_tempo"],
+        (None, "20200101"): ["not_null:id_municipio"],
+    }
