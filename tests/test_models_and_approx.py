@@ -72,12 +72,11 @@ def test_quantiles_within_one_percent_rank_error(spark, sf001):
 
 def test_stay_by_group_and_band_against_exact_figures(spark, sf001):
     from sanitas.operators.joins import join_disease_hierarchy
-    from sanitas.operators.snapshots import join_asof
 
     wh = Warehouse(spark, sf001)
     got = {(r.co_grupo, r.ds_nivel): r for r in reports.stay_by_disease_group_and_band(spark, sf001).collect()}
     adm = join_disease_hierarchy(wh.fato_internacoes.where("nu_dias_permanencia >= 0"), wh.dim_cid10_categoria, wh.dim_cid10_grupo)
-    rows = join_asof(adm, reports.banded_indicators(wh), "id_tempo_internacao", ("ds_nivel",)).select(
+    rows = reports.join_band_at_admission(adm, wh).select(
         "co_grupo", "ds_nivel", "nu_dias_permanencia").collect()
     groups: dict = {}
     for r in rows:
