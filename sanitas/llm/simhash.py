@@ -101,6 +101,15 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.union(starred.where(F.lit(max_bits > 0)))
 
 
+def _lowest_linked(marks: DataFrame, item: F.Column, max_bits: int) -> DataFrame:
+    """`fp, lowest`: the lowest `item` of `marks` in the group that each fingerprint belongs to."""
+    distinct = marks.groupBy("fp").agg(F.min(item).alias("first"))
+    groups = connected_components(link_fingerprints(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    members = distinct.join(groups, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    lowest = members.groupBy("component").agg(F.min("first").alias("lowest"))
+    return members.join(lowest, "component").select("fp", "lowest")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """`(doc_id, fingerprint, component_id)`: one row per document with the lowest id of its group.
 
@@ -109,19 +118,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     repeat an id each get a row; an empty table gives an empty result. Other columns are not read.
     """
     marks = settle(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")))
-    distinct = marks.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(link_fingerprints(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    members = distinct.join(groups, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    lowest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marks.join(members.join(lowest, "component").select("fp", "component_id"), "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    return marks.join(_lowest_linked(marks, F.col("doc_id"), max_bits), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("lowest").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents whose id is the lowest of their near-duplicate group, with all their columns."""
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, that with the lowest id, with all its columns.
+
+    A document without an id stays only if no other of its group has one. Of rows that repeat an id, and of
+    rows that are the same throughout, one stays at most for each group.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    marks = settle(docs.select(key.alias("key"), fingerprint(F.col("text"), shingle_words).alias("fp")))
+    order = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
+    kept = _lowest_linked(marks, order, max_bits).select("lowest.key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -100,16 +100,17 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables hold `vec_id` and `vector` (integers). Equal scores go to the lower id; a row is never its
     own query's hit. Only vectors of the query's length are compared. Vectors that are null or hold a null
-    take no part; a query with fewer candidates gets all of them. Rows that repeat an id count as
-    several candidates, and as one query. Other columns are not read.
+    take no part; a query with fewer candidates gets all of them. Rows that repeat an id count as several
+    candidates, but as one query, with the lowest of their vectors. Other columns are not read.
     """
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
-    plain = [d.where(usable).selectExpr("vec_id", "CAST(vector AS array<long>) AS vector", "size(vector) AS dim") for d in (queries, data)]
-    queries, data = (settle(d) for d in plain)
+    asked, held = (d.where(usable).selectExpr("vec_id", "CAST(vector AS array<long>) AS vector") for d in (queries, data))
+    queries = settle(asked.groupBy("vec_id").agg(F.min("vector").alias("vector")).selectExpr("*", "vec_id AS row", "size(vector) AS dim"))
+    data = settle(held.selectExpr("*", "monotonically_increasing_id() AS row", "size(vector) AS dim"))
     query_blocks, data_blocks = -(-queries.count() // QUERY_BLOCK), -(-data.count() // DATA_BLOCK)
     if not query_blocks or not data_blocks:
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    deal = "pmod(xxhash64(vec_id), {})"
+    deal = "pmod(xxhash64(row), {})"
     left = queries.selectExpr("*", f"{deal.format(query_blocks)} AS q", f"explode(sequence(0L, {data_blocks - 1}L)) AS d")
     right = data.selectExpr("*", f"explode(sequence(0L, {query_blocks - 1}L)) AS q", f"{deal.format(data_blocks)} AS d")
 

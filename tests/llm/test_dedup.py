@@ -84,6 +84,13 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     assert simhash.near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(4, a), (4, a), (9, a), (4, b), (2, b), (None, b), (None, c), (None, c), (7, None), (8, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("x")))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(4, a, "x"), (2, b, "x"), (None, c, "x"), (7, None, "x")], key=repr)
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 2])
 def test_crowded_cells_lose_no_link(spark, max_bits):
     rng = np.random.default_rng(3)

@@ -40,6 +40,12 @@ def test_top_k_matches_comparing_all(spark, monkeypatch):
     assert topk.top_k(vectors(spark, []), vectors(spark, rows)).count() == 0
 
 
+def test_repeated_ids_are_one_query_and_several_candidates(spark):
+    rows = [(1, [3, 0], None), (1, [3, 0], None), (1, [9, 9], None), (2, [1, 0], None), (2, [2, 0], None), (3, [0, 1], None)]
+    found = topk.top_k(vectors(spark, rows[:3]), vectors(spark, rows), 10)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 6), (1, 2, 2, 3), (1, 3, 3, 0)]
+
+
 def test_cover_tree_covers_its_rows_once():
     points = np.random.default_rng(1).normal(size=(2000, 5))
     nodes, leaves = [topk.cover_tree(points)], []
