@@ -12,6 +12,7 @@ from sanitas.functions.text import (
     integer_text,
     money_text,
     municipality_code_kind,
+    strip,
 )
 from sanitas.operators.bands import age_band_id, classify_codes
 from sanitas.schema import EXTRATO_INTERNACOES
@@ -56,7 +57,7 @@ def resolve_municipality(df: DataFrame, code_col: str, mun: DataFrame, out_col:
     )
     kind = municipality_code_kind(code_col)
     keyed = df.withColumn("_kind", kind).withColumn(
-        "_code", F.when(F.col("_kind").isNotNull(), F.trim(F.col(code_col)).cast("bigint"))
+        "_code", F.when(F.col("_kind").isNotNull(), strip(code_col).cast("bigint"))
     )
     cond = (F.col("_kind") == F.col("_m_kind")) & (F.col("_code") == F.col("_m_code"))
     return keyed.join(lookup, cond, "left").drop("_m_kind", "_m_code", "_code")

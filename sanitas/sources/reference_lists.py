@@ -14,10 +14,12 @@ from sanitas.functions.calendar import date_to_day
 from sanitas.functions.text import clean
 from sanitas.operators.bands import sanitation_band_lookup
 from sanitas.operators.derive import assign_surrogate_keys, municipality_upper_name, with_population_density
+from sanitas.operators.quality import failed_rules_column
 from sanitas.operators.snapshots import merge_snapshots
+from sanitas.schema import spec
 from sanitas.sources import sinks
 from sanitas.sources.extract import resolve_municipality
-from sanitas.sources.warehouse import table_path
+from sanitas.sources.warehouse import scan_table, table_path
 
 # Column layouts of the raw text inputs.
 GEOGRAPHY_COLUMNS = (
@@ -48,18 +50,36 @@ def code_text(c: str) -> F.Column:
     return F.upper(clean(c))
 
 
+def _write_with_ids(rows: DataFrame, table: str, target: str) -> DataFrame:
+    """Number the rows, write them with the table's declared columns and return the stored table."""
+    keyed = rows if spec(table).key in rows.columns else assign_surrogate_keys(rows, 0, spec(table).key)
+    sinks.write_table(sinks.conform(keyed, table), table_path(target, table))
+    return scan_table(rows.sparkSession, target, table)
+
+
+def _set_aside(lines: DataFrame, raw: DataFrame, required: tuple[str, ...], table: str, target: str) -> DataFrame:
+    """The lines that have all `required` values; the others go to quarantine as given, with the reasons."""
+    reasons = failed_rules_column([(f"not_null:{c}", f"{c} IS NULL") for c in required])
+    marked = lines.withColumn("failed_rules", reasons)
+    sinks.write_table(marked.where("size(failed_rules) > 0").select(*raw.columns, "failed_rules"), f"{target}/_quarantine/{table}")
+    return marked.where("size(failed_rules) = 0").drop("failed_rules", *raw.columns)
+
+
 # --- geography ---------------------------------------------------------------------------------
 
+# The official regions: code, name, abbreviation.
+REGIONS = ((1, "Norte", "N"), (2, "Nordeste", "NE"), (3, "Sudeste", "SE"), (4, "Sul", "S"), (5, "Centro-Oeste", "CO"))
 
-def normalise_geography(flat: DataFrame) -> dict[str, DataFrame]:
-    """Split a flat municipality list into region, state and municipality tables.
+
+def load_geography(flat: DataFrame, target: str) -> DataFrame:
+    """Split a flat municipality list into region, state and municipality tables, written parents first.
 
     One municipality per distinct seven-digit code (repeated lines keep the lowest six-digit code's
-    line); one state per state code and one region per region code, however many lines name them.
-    Surrogate keys: regions and states take their official codes' order; municipalities are numbered
-    by the distributed key assignment.
+    line) and one state per state code, however many lines name it. Regions and states take their official
+    codes as ids. Lines without a municipality or state code go to quarantine.
     """
     typed = flat.select(
+        "*",
         clean("region_code").try_cast("smallint").alias("co_regiao"),
         clean("state_code").try_cast("smallint").alias("co_uf"),
         code_text("state_abbrev").alias("sg_uf"),
@@ -71,84 +91,78 @@ def normalise_geography(flat: DataFrame) -> dict[str, DataFrame]:
         clean("area_km2").try_cast("decimal(12,4)").alias("nu_area_km2"),
         flag_text("capital").alias("fl_capital"),
     )
-    regions = typed.where(F.col("co_regiao").isNotNull()).groupBy("co_regiao").agg(F.lit(None).cast("string").alias("ds_regiao"))
-    regions = regions.select(F.col("co_regiao").cast("bigint").alias("id_regiao"), "co_regiao", "ds_regiao")
-    states = typed.where(F.col("co_uf").isNotNull()).groupBy("co_uf").agg(
-        F.min(F.struct("sg_uf", "ds_estado", "co_regiao")).alias("_s")
-    )
-    states = states.select(
-        F.col("co_uf").cast("bigint").alias("id_estado"), F.col("_s.co_regiao").cast("bigint").alias("id_regiao"), "co_uf",
-        F.col("_s.sg_uf").alias("sg_uf"), F.col("_s.ds_estado").alias("ds_estado"),
-        F.lpad(F.col("co_uf").cast("string"), 2, "0").alias("co_ibge_uf"),
+    placed = _set_aside(typed, flat, ("co_ibge_7", "co_uf"), "dim_municipio", target)
+    known = flat.sparkSession.createDataFrame(REGIONS, "co_regiao smallint, ds_regiao string, sg_regiao string")
+    regions = placed.select("co_regiao").distinct().join(known, "co_regiao")
+    _write_with_ids(regions.withColumn("id_regiao", F.col("co_regiao").cast("bigint")), "dim_regiao_geografica", target)
+    states = placed.groupBy("co_uf").agg(F.min(F.struct("sg_uf", "ds_estado", "co_regiao")).alias("s")).select(
+        F.col("co_uf").cast("bigint").alias("id_estado"), F.col("s.co_regiao").cast("bigint").alias("id_regiao"), "co_uf",
+        "s.sg_uf", "s.ds_estado", F.lpad(F.col("co_uf").cast("string"), 2, "0").alias("co_ibge_uf"),
     )
-    mun = typed.where(F.col("co_ibge_7").isNotNull()).groupBy("co_ibge_7").agg(
-        F.min(F.struct("co_ibge_6", "co_uf", "sg_uf", "ds_municipio", "nu_populacao", "nu_area_km2", "fl_capital")).alias("_m")
-    ).select("co_ibge_7", "_m.*")
-    mun = mun.withColumn("co_mun_res", F.col("co_ibge_6")).withColumn("id_estado", F.col("co_uf").cast("bigint"))
-    mun = with_population_density(municipality_upper_name(mun))
-    return {"dim_regiao_geografica": regions, "dim_estado": states, "dim_municipio": mun}
+    _write_with_ids(states, "dim_estado", target)
+    municipalities = placed.groupBy("co_ibge_7").agg(
+        F.min(F.struct("co_ibge_6", "co_uf", "ds_municipio", "nu_populacao", "nu_area_km2", "fl_capital")).alias("m")
+    ).select("co_ibge_7", "m.*", F.col("m.co_ibge_6").alias("co_mun_res"), F.col("m.co_uf").cast("bigint").alias("id_estado"))
+    return _write_with_ids(municipalities, "dim_municipio", target)
 
 
 def ingest_geography(flat: DataFrame, target: str) -> DataFrame:
-    """Write region, state and municipality tables (parents first) and return the municipalities."""
-    spark = flat.sparkSession
-    tables = normalise_geography(flat)
-    sinks.write_table(tables["dim_regiao_geografica"], table_path(target, "dim_regiao_geografica"))
-    sinks.write_table(tables["dim_estado"], table_path(target, "dim_estado"))
-    keyed = assign_surrogate_keys(tables["dim_municipio"], 0, "id_municipio")
-    sinks.write_table(keyed, table_path(target, "dim_municipio"))
-    return spark.read.parquet(table_path(target, "dim_municipio"))
+    """Write region, state and municipality tables and return the municipalities with their derived columns."""
+    municipalities = with_population_density(municipality_upper_name(load_geography(flat, target)))
+    states = scan_table(flat.sparkSession, target, "dim_estado").select("id_estado", "sg_uf")
+    return municipalities.join(states, "id_estado", "left")
 
 
 # --- disease code lists ------------------------------------------------------------------------
 
 
-def best_range(codes: DataFrame, code_col: str, ranges: DataFrame, range_code: str, out_col: str) -> DataFrame:
-    """Link each code to the range holding it: greatest lower bound first, then the lowest range code."""
-    r = ranges.select(F.col(range_code).alias(out_col), F.col("first_code").alias("_lo"), F.col("last_code").alias("_hi"))
-    inside = (F.col(code_col) >= F.col("_lo")) & (F.col(code_col) <= F.col("_hi"))
-    cands = codes.select(code_col).distinct().join(r, inside, "inner")
-    pick = Window.partitionBy(code_col).orderBy(F.col("_lo").desc(), F.col(out_col).asc())
-    return cands.withColumn("_rank", F.row_number().over(pick)).where("_rank = 1").select(code_col, out_col)
+def _code_list(raw: DataFrame, code: str, texts: dict[str, str], flags: dict[str, str], table: str, target: str) -> DataFrame:
+    """A typed code list with one row per code; lines without a code go to quarantine."""
+    typed = raw.select(
+        F.struct("*").alias("_line"), code_text("code").alias(code),
+        *[(code_text(c) if c.endswith("_code") else clean(c)).alias(name) for name, c in texts.items()],
+        *[flag_text(c).alias(name) for name, c in flags.items()],
+    )
+    coded = _set_aside(typed, typed.select("_line"), (code,), table, target)
+    return coded.groupBy(code).agg(F.min(F.struct(*texts, *flags)).alias("r")).select(code, "r.*")
+
+
+def _link(codes: DataFrame, code: str, parents: DataFrame, parent_code: str, parent_id: str) -> DataFrame:
+    """Attach `parent_id` of the range holding `code`: greatest lower bound first, then the lowest parent code."""
+    r = parents.select(F.col(parent_code).alias("_name"), F.col(parent_id), F.col("co_cid_inicio").alias("_lo"), F.col("co_cid_fim").alias("_hi"))
+    inside = (F.col(code) >= F.col("_lo")) & (F.col(code) <= F.col("_hi"))
+    pick = Window.partitionBy(code).orderBy(F.col("_lo").desc(), "_name")
+    found = codes.select(code).distinct().join(r, inside).withColumn("_rank", F.row_number().over(pick)).where("_rank = 1")
+    return codes.join(found.select(code, parent_id), code, "left")
 
 
-def normalise_disease_codes(chapters: DataFrame, groups: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
-    """Type the three code lists and link category -> group -> chapter by inclusive code range."""
-    ch = chapters.select(
-        code_text("code").alias("co_capitulo"), code_text("first_code").alias("first_code"),
-        code_text("last_code").alias("last_code"), clean("description").alias("ds_capitulo"),
-        flag_text("infectious").alias("fl_infectocontagioso"),
+def load_disease_codes(chapters: DataFrame, groups: DataFrame, categories: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the chapter, group and category tables, each linked to its parent by inclusive code range."""
+    bounds = {"co_cid_inicio": "first_code", "co_cid_fim": "last_code"}
+    chapter_rows = _code_list(
+        chapters, "co_capitulo", {**bounds, "ds_capitulo": "description"}, {"fl_infectocontagioso": "infectious"}, "dim_cid10_capitulo", target
     )
-    gr = groups.select(
-        code_text("code").alias("co_grupo"), code_text("first_code").alias("first_code"),
-        code_text("last_code").alias("last_code"), clean("description").alias("ds_grupo"),
-        flag_text("waterborne").alias("fl_veiculacao_hidrica"), flag_text("chronic").alias("fl_doenca_cronica"),
+    chapter_table = _write_with_ids(chapter_rows, "dim_cid10_capitulo", target)
+    group_rows = _code_list(
+        groups, "co_grupo", {**bounds, "ds_grupo": "description"}, {"fl_veiculacao_hidrica": "waterborne", "fl_doenca_cronica": "chronic"},
+        "dim_cid10_grupo", target,
     )
-    ca = categories.select(
-        code_text("code").alias("co_categoria"), clean("description").alias("ds_categoria"),
-        clean("short_description").alias("ds_categoria_abreviada"),
-        flag_text("notifiable").alias("fl_notificacao_compulsoria"),
+    group_table = _write_with_ids(_link(group_rows, "co_cid_inicio", chapter_table, "co_capitulo", "id_capitulo"), "dim_cid10_grupo", target)
+    category_rows = _code_list(
+        categories, "co_categoria", {"ds_categoria": "description", "ds_categoria_abreviada": "short_description"},
+        {"fl_notificacao_compulsoria": "notifiable"}, "dim_cid10_categoria", target,
     )
-    group_links = best_range(gr.select("first_code"), "first_code", ch, "co_capitulo", "co_capitulo")
-    gr = gr.join(group_links, "first_code", "left")
-    cat_links = best_range(ca.select("co_categoria"), "co_categoria", gr, "co_grupo", "co_grupo")
-    ca = ca.join(cat_links, "co_categoria", "left")
-    return {
-        "dim_cid10_capitulo": ch.withColumnRenamed("first_code", "co_cid_inicio").withColumnRenamed("last_code", "co_cid_fim"),
-        "dim_cid10_grupo": gr.withColumnRenamed("first_code", "co_cid_inicio").withColumnRenamed("last_code", "co_cid_fim"),
-        "dim_cid10_categoria": ca,
-    }
+    category_table = _write_with_ids(_link(category_rows, "co_categoria", group_table, "co_grupo", "id_grupo"), "dim_cid10_categoria", target)
+    return {"chapters": chapter_table, "groups": group_table, "categories": category_table}
 
 
 def ingest_disease_codes(chapters: DataFrame, groups: DataFrame, categories: DataFrame, target: str) -> DataFrame:
     """Write the three disease tables with their links and return (co_categoria, co_grupo, co_capitulo)."""
-    spark = chapters.sparkSession
-    tables = normalise_disease_codes(chapters, groups, categories)
-    for name in ("dim_cid10_capitulo", "dim_cid10_grupo", "dim_cid10_categoria"):
-        sinks.write_table(tables[name], table_path(target, name))
-    cat = spark.read.parquet(table_path(target, "dim_cid10_categoria"))
-    grp = spark.read.parquet(table_path(target, "dim_cid10_grupo")).select("co_grupo", "co_capitulo")
-    return cat.join(grp, "co_grupo", "left").select("co_categoria", "co_grupo", "co_capitulo")
+    stored = load_disease_codes(chapters, groups, categories, target)
+    named = stored["groups"].join(stored["chapters"].select("id_capitulo", "co_capitulo"), "id_capitulo", "left")
+    return stored["categories"].join(named.select("id_grupo", "co_grupo", "co_capitulo"), "id_grupo", "left").select(
+        "co_categoria", "co_grupo", "co_capitulo"
+    )
 
 
 # --- social indicators -------------------------------------------------------------------------
@@ -167,34 +181,38 @@ def unplaced_indicators(raw: DataFrame, mun: DataFrame) -> DataFrame:
     ).where("size(failed_rules) > 0")
 
 
-def normalise_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame, load_time: dt.datetime) -> DataFrame:
+def normalise_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame | None, load_time: dt.datetime) -> DataFrame:
     """Type a raw indicator file at (municipality, date) grain, resolving codes and bands.
 
     Dates are ISO (yyyy-MM-dd) or compact (yyyyMMdd). Lines without a known municipality or a date are left
     out, as the grain needs both; `unplaced_indicators` has them. Repeated (municipality, date) lines
-    collapse to one by the merge rule.
+    collapse to one by the merge rule. Measures that the file lacks are NULL. Columns `line` and
+    `load_time` give ids and load times of their own to the lines; otherwise lines are numbered and loaded at `load_time`.
     """
     day = _indicator_date()
+    types = {
+        "nu_perc_esgoto_tratado": ("sewage_pct", "decimal(5,2)"), "nu_perc_agua_tratada": ("water_pct", "decimal(5,2)"),
+        "vl_renda_media_per_capita": ("income", "decimal(10,2)"), "nu_idhm": ("hdi", "decimal(5,4)"), "nu_populacao": ("population", "int"),
+    }
+    own_time = clean("load_time").try_cast("timestamp_ntz") if "load_time" in raw.columns else F.lit(load_time).cast("timestamp_ntz")
     typed = resolve_municipality(raw, "municipality_code", mun).select(
         "id_municipio",
         date_to_day(day).alias("id_tempo"),
-        clean("sewage_pct").try_cast("decimal(5,2)").alias("nu_perc_esgoto_tratado"),
-        clean("water_pct").try_cast("decimal(5,2)").alias("nu_perc_agua_tratada"),
-        clean("income").try_cast("decimal(10,2)").alias("vl_renda_media_per_capita"),
-        clean("hdi").try_cast("decimal(5,4)").alias("nu_idhm"),
-        clean("population").try_cast("int").alias("nu_populacao"),
+        *[(clean(c) if c in raw.columns else F.lit(None)).try_cast(t).alias(name) for name, (c, t) in types.items()],
         F.year(day).cast("smallint").alias("ds_ano_referencia"),
-        F.lit(load_time).cast("timestamp_ntz").alias("dt_carga_etl"),
+        own_time.alias("dt_carga_etl"),
+        *([clean("line").try_cast("bigint").alias("id_indicador")] if "line" in raw.columns else []),
     ).where(F.col("id_municipio").isNotNull() & F.col("id_tempo").isNotNull())
-    banded = typed.join(
-        sanitation_band_lookup(typed, "nu_perc_esgoto_tratado", bands).select("nu_perc_esgoto_tratado", "id_nivel_saneamento"),
-        "nu_perc_esgoto_tratado", "left",
-    )
-    keyed = assign_surrogate_keys(banded, 0, "id_indicador")
+    if bands is not None:
+        typed = typed.join(
+            sanitation_band_lookup(typed, "nu_perc_esgoto_tratado", bands).select("nu_perc_esgoto_tratado", "id_nivel_saneamento"),
+            "nu_perc_esgoto_tratado", "left",
+        )
+    keyed = typed if "id_indicador" in typed.columns else assign_surrogate_keys(typed, 0, "id_indicador")
     return sinks.conform(merge_snapshots(keyed), "fato_indicadores_sociais")
 
 
-def ingest_social_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame, target: str, load_time: dt.datetime) -> DataFrame:
+def ingest_social_indicators(raw: DataFrame, mun: DataFrame, bands: DataFrame | None, target: str, load_time: dt.datetime) -> DataFrame:
     """Write the indicator table, and lines that can't be placed to quarantine; return the table."""
     spark = raw.sparkSession
     sinks.write_table(unplaced_indicators(raw, mun), f"{target}/_quarantine/fato_indicadores_sociais")

@@ -19,9 +19,13 @@ BATCH_COLUMN = "load_batch"
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> None:
     """Overwrite the table at `path` with `df`; rerunning gives the same table.
 
-    `sort_by` orders rows within each written file, so Parquet row-group statistics on those columns
-    let later scans skip row groups (municipality filters on the admission fact, for instance).
+    `sort_by` orders rows within each written file, so Parquet row-group statistics on those columns let
+    later scans skip row groups (municipality filters on the admission fact, for instance).
+    Rows of a partitioned table are gathered by folder first, so that not every task writes a file into every
+    folder; adaptive execution splits folders that are too large for one task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sanitas.schema import TableSpec, spec
@@ -18,14 +20,19 @@ def table_path(root: str, name: str) -> str:
 def scan_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
     """Read one stored table with its declared column types.
 
-    The declared schema is applied to the read, so no type is inferred. With `verify`, the file's own
-    schema is compared first and a missing column or another type raises instead of being coerced
-    silently (Parquet readers otherwise widen integers or fill missing columns with NULL).
+    The declared schema is applied to the read, so no type is inferred. With `verify`, the schemas of all
+    part files, which Spark reads in parallel, are compared first: part files that disagree on a type, a
+    column that none of them has or another type than declared raise instead of being coerced silently.
     """
     s: TableSpec = spec(name)
     path = table_path(root, s.name)
     if verify:
-        found = spark.read.parquet(path)
+        try:
+            found = spark.read.option("mergeSchema", "true").parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaMismatch(f"{s.name} at {path}: part files differ in their columns' types") from error
         stored = {f.name: f.dataType.simpleString() for f in found.schema.fields}
         problems = [
             f"{c}: declared {t}, stored {stored.get(c, 'missing')}"

@@ -6,12 +6,13 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from sanitas.operators import derive
 from sanitas.plans import blocks, loading
 from sanitas.sources import reference_lists
-from sanitas.sources.warehouse import Warehouse, table_path
+from sanitas.sources.warehouse import SchemaMismatch, Warehouse, scan_table, table_path
 from tests.warehouse_builder import write_tables
 
 LOAD = dt.datetime(2026, 1, 1)
@@ -121,3 +122,32 @@ def test_indicator_lines_without_place_or_date_go_to_quarantine(spark):
         ("100001", "soon"): ["not_null:id_tempo"], ("999999", None): ["not_null:id_municipio", "not_null:id_tempo"],
         (None, "20200101"): ["not_null:id_municipio"],
     }
+
+
+def _text(spark, columns, *rows):
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+
+
+def test_lists_give_linked_tables_and_set_aside_what_has_no_code(spark, tmp_path):
+    target = str(tmp_path)
+    place = ("1", "11", "AA", "State", "1100012", "110001", "Town", "100", "5", "true")
+    flat = _text(spark, reference_lists.GEOGRAPHY_COLUMNS, place, place, (*place[:4], " ", *place[5:]))
+    assert reference_lists.ingest_geography(flat, target).select("co_ibge_7", "sg_uf").collect() == [(1100012, "AA")]
+    region = scan_table(spark, target, "dim_regiao_geografica").first()
+    assert (region.id_regiao, region.ds_regiao, region.sg_regiao) == (1, "Norte", "N")
+    assert spark.read.parquet(f"{target}/_quarantine/dim_municipio").first().failed_rules == ["not_null:co_ibge_7"]
+
+    chapters = _text(spark, reference_lists.CHAPTER_COLUMNS, ("I", "A00", "B99", "x", "true"))
+    groups = _text(spark, reference_lists.GROUP_COLUMNS, ("A00-A09", "A00", "A09", "x", "1", "0"), (" a00-a09", "A00", "A09", "x", "1", "0"))
+    categories = _text(spark, reference_lists.CATEGORY_COLUMNS, ("a01 ", "x", "x", None), ("C10", "x", "x", None), (None, "x", "x", None))
+    found = reference_lists.ingest_disease_codes(chapters, groups, categories, target)
+    assert sorted(map(tuple, found.collect())) == [("A01", "A00-A09", "I"), ("C10", None, None)]
+
+
+def test_part_files_of_another_type_are_refused(spark, tmp_path):
+    path = f"{tmp_path}/dim_nivel_saneamento.parquet"
+    good = "id_nivel_saneamento bigint, ds_nivel string, nu_perc_min decimal(5,2), nu_perc_max decimal(5,2), co_cor_hex string"
+    spark.createDataFrame([], good).coalesce(1).write.parquet(path)
+    spark.createDataFrame([(1, "x")], "id_nivel_saneamento int, ds_nivel string").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, str(tmp_path), "dim_nivel_saneamento")
