@@ -1,75 +1,86 @@
-"""Deleting passages that repeat earlier ones, line by line, with Spark's own functions only.
+"""Deleting passages that repeat earlier ones, word by word, with Spark's own functions only.
 
-A passage is a run of whole lines with at least `words` words. Lines are hashed, and so are short runs of
-them; among the short runs that start close together, the one with the lowest hash is a fingerprint. Copies
-of a passage hold the same lines and so the same fingerprint, which finds every document that has a repeated
-passage. In these, matches are extended: from each line, runs of full length are formed forward and
-backward, and those that occurred earlier are deleted. Blank lines neither count nor separate.
+A passage is a run of words. White space and line breaks neither count nor separate, so it may begin and end
+anywhere in a line. Some words are anchors, chosen by the few words before them alone and so close together
+that every passage has one well before its end; the words from there on are a fingerprint. Copies of a passage
+therefore share a fingerprint. Only around shared fingerprints are full passages hashed, one from each word,
+and those that occurred earlier are deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sanitas.llm.common import WORD, read
+from sanitas.llm.common import SPACE, WORD, read
 from sanitas.session import settle
 
 PASSAGE_WORDS = 50
-DOC = ["doc_id", "text_hash"]
-
-
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Lines that have words: `doc_id, text_hash, line, hash, start, end`, the last two in words of the text."""
-    lines = docs.where("text IS NOT NULL").selectExpr("doc_id", "xxhash64(text) AS text_hash", f"""
-        transform(split(text, '\\n', -1), x -> struct(xxhash64(trim(x)) AS hash, regexp_count(x, r'{WORD}') AS n)) AS lines""")
-    numbered = lines.dropDuplicates(DOC).select(*DOC, F.posexplode("lines").alias("line", "x")).where("x.n > 0")
-    end = F.sum("x.n").over(Window.partitionBy(DOC).orderBy("line"))
-    return numbered.select(*DOC, "line", "x.hash", (end - F.col("x.n")).alias("start"), end.alias("end"))
-
-
-def _runs(lines: DataFrame, words: int, forward: bool = True) -> DataFrame:
-    """For each line the shortest run of at least `words` words from it (or up to it), with its first and last line."""
-    order, frame = ("start", (0, words - 1)) if forward else ("end", (1 - words, 0))
-    over = Window.partitionBy(DOC).orderBy(order).rangeBetween(*frame)
-    runs = lines.select(
-        *DOC, F.xxhash64(F.collect_list("hash").over(over)).alias("run"),
-        F.min("start").over(over).alias("start"), F.max("end").over(over).alias("end"),
-        F.min("line").over(over).alias("first"), F.max("line").over(over).alias("last"),
-    )
-    return runs.where(F.col("end") - F.col("start") >= words)
+#: Words that end so are anchors. After as many words without one as a passage has besides its fingerprint, every word is.
+ENDS = ".,;:!?"
+#: The words of a text with one space between them.
+WORDS = r"trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body` with `name` standing for `value`, which is computed once however often a lambda uses it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _fingerprints(lines: DataFrame, words: int) -> DataFrame:
-    """Window minima: of the runs of half a passage that start within half a passage, the lowest hash."""
-    half = max(1, words // 2)
-    over = Window.partitionBy(DOC).orderBy("start").rangeBetween(0, half - 1)
-    lowest = _runs(lines, half).select(*DOC, F.min(F.struct("run", "start")).over(over).alias("x"))
-    return lowest.select(*DOC, "x.run", "x.start").distinct()
+def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
+    """One row per text: `text_hash`, its lowest and highest document id and the hashes at its anchors, in order."""
+    gap = words * 3 // 4
+    anchor = (
+        rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{words - gap - 1}}}))"
+        rf"(?:[^ ]++(?<=[{ENDS}])(?: [^ ]++(?<![{ENDS}])){{0,{gap}}}+|[^ ]++)"
+    )
+    spaced = docs.where("text IS NOT NULL").selectExpr("struct(doc_id) AS id", "xxhash64(text) AS text_hash", f"{WORDS} AS words")
+    prints = spaced.selectExpr("id", "text_hash", rf"""if(words RLIKE r'\A(?:[^ ]++ ){{{words - 1}}}[^ ]',
+        transform(regexp_extract_all(words, r'{anchor}', 1), x -> xxhash64(x)), NULL) AS prints""")
+    return prints.groupBy("text_hash").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.any_value("prints").alias("prints")
+    ).where("prints IS NOT NULL")
+
+
+def _passages(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """`doc_id, text_hash, stretches`: hashes of the passages around shared fingerprints, from each word `start` on."""
+    gap = words * 3 // 4
+    prints = texts.select("text_hash", "first", F.posexplode("prints").alias("nth", "run"))
+    shared = prints.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    suspects = prints.join(shared, "run").groupBy("text_hash", "first").agg(F.sort_array(F.collect_list("nth")).alias("nths"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("hash_"))
+    found = rows.join(suspects, (rows.hash_ == suspects.text_hash) & rows.doc_id.eqNullSafe(suspects["first"]["doc_id"]))
+    at_ends = f"filter(transform(words, (x, i) -> if(contains('{ENDS}', right(x, 1)), i, NULL)), i -> i IS NOT NULL)"
+    anchors = _let("marks", f"concat(array({-gap - 1}), {at_ends}, array(size(words)))", f"""flatten(transform(marks, (m, j) -> concat(
+        if(m >= 0 AND m < size(words), array(m), array()),
+        if(get(marks, j + 1) > m + {gap + 1}, sequence(m + {gap + 1}, get(marks, j + 1) - 1), array()))))""")
+    # A passage belongs to the first shared anchor at or after its start.
+    ranges = _let("at", _let("anchors", anchors, "transform(nths, n -> anchors[n])"), f"""transform(at, (a, i) -> struct(
+        greatest(a - {gap}, coalesce(get(at, i - 1) + 1, 0), 0) AS start, least(a, size(words) - {words}) AS end))""")
+    stretches = _let("hashes", "transform(words, x -> xxhash64(x))", f"""transform(filter({ranges}, r -> r.start <= r.end), r -> struct(
+        r.start AS start, transform(sequence(r.start, r.end), s -> xxhash64(slice(hashes, s + 1, {words}))) AS runs))""")
+    return found.selectExpr("doc_id", "text_hash", _let("words", f"split({WORDS}, ' ')", stretches) + " AS stretches")
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
-    """`doc_id, text_hash, first, last`: the stretches of lines, from 0, that repeat an earlier passage.
+    """`text_hash, first, cuts`: the stretches of words, from 0, that repeat an earlier passage, for each text.
 
     Earlier means a lower document id (null lowest), then text hash, then an earlier place in the same text
-    that does not overlap. Rows with the same id and text are one document here.
+    that does not overlap. `first` is the first document with the text; in others with it, all is repeated.
     """
-    lines = settle(_hashed_lines(docs))
-    prints = settle(_fingerprints(lines, words))
-    found = prints.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    suspects = prints.join(found, "run").select(*DOC).distinct().withColumnsRenamed({"doc_id": "id", "text_hash": "hash_"})
-    suspect_lines = settle(lines.join(
-        suspects, lines.doc_id.eqNullSafe(suspects.id) & (lines.text_hash == suspects.hash_), "left_semi"
-    ))
-    runs = _runs(suspect_lines, words).union(_runs(suspect_lines, words, forward=False)).distinct()
-    origin = runs.groupBy("run").agg(F.min(F.struct(*DOC, "start", "end")).alias("o"), F.count("*").alias("n")).where("n > 1")
+    texts = settle(_fingerprints(docs, words))
+    stretches = settle(_passages(docs, texts, words)).select("doc_id", "text_hash", F.explode("stretches").alias("x"))
+    runs = stretches.select("doc_id", "text_hash", "x.start", F.posexplode("x.runs").alias("i", "run")).selectExpr(
+        "doc_id", "text_hash", "start + i AS start", "run"
+    )
+    origin = runs.groupBy("run").agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("o"), F.count("*").alias("n")).where("n > 1")
     elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("text_hash") == F.col("o.text_hash")))
-    copies = runs.join(origin, "run").where(elsewhere | (F.col("start") >= F.col("o.end"))).select(*DOC, "start", "end", "first", "last")
-    order = Window.partitionBy(DOC).orderBy("start", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    islands = copies.withColumn("new", (F.col("start") > F.coalesce(reached, F.lit(-1))).cast("int"))
-    return islands.withColumn("island", F.sum("new").over(order)).groupBy(*DOC, "island").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    ).drop("island")
+    copies = runs.join(origin, "run").where(elsewhere | (F.col("start") >= F.col("o.start") + words))
+    starts = copies.groupBy("text_hash").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    cuts = starts.selectExpr("text_hash", f"""CAST(arrays_zip(
+        filter(starts, (s, i) -> i = 0 OR s > get(starts, i - 1) + {words}),
+        transform(filter(starts, (s, i) -> i = size(starts) - 1 OR get(starts, i + 1) > s + {words}), s -> s + {words - 1})
+    ) AS array<struct<first: int, last: int>>) AS cuts""")
+    return texts.join(cuts, "text_hash", "left").where("cuts IS NOT NULL OR first != last").select("text_hash", "first", "cuts")
 
 
 def drop_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
@@ -77,16 +88,28 @@ def drop_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataF
 
     Every row stays, at worst with an empty text; null stays null, and a text that loses nothing stays as it
     is. The first copy of a passage always keeps it, unless part of it repeats something still earlier.
+    Lines that lose all their words go with their line break.
     """
-    cuts = repeated_passages(docs, words).groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cuts"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash_"))
-    joined = rows.join(cuts, rows.id.eqNullSafe(cuts.doc_id) & (rows.hash_ == cuts.text_hash), "left")
-    kept = F.expr("""array_join(flatten(transform(sequence(0, size(cuts)), k -> slice(
-        split(row.text, '\\n', -1),
-        if(k = 0, 0, cuts[k - 1].last + 1) + 1,
-        coalesce(get(cuts, k).first, size(split(row.text, '\\n', -1))) - if(k = 0, 0, cuts[k - 1].last + 1)))), '\\n')""")
-    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(kept)
-    return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    found = repeated_passages(docs, words)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash_"))
+    joined = rows.join(found, rows.hash_ == found.text_hash, "left").withColumn(
+        "cuts", F.expr("if(row.doc_id <=> first.doc_id, cuts, if(text_hash IS NULL, NULL, array(struct(0 AS first, 2147483646 AS last))))")
+    )
+    # Each piece is a word with the white space before it; the last is what follows the last word. Line breaks around
+    # the text make its ends like those of lines.
+    pieces = rf"regexp_extract_all(concat('\n', row.text, '\n'), r'(?:{SPACE}+)?{WORD}+|{SPACE}+\z', 0)"
+    kept = F.expr(rf"""transform(array({pieces}), p -> array_join(transform(sequence(0, size(cuts)), k -> concat(
+        if(k = 0, '', transform(array(struct(
+            regexp_extract(p[cuts[k - 1].first], r'^{SPACE}', 0) AS before,
+            regexp_extract(p[least(cuts[k - 1].last + 1, size(p) - 1)], r'^{SPACE}', 0) AS after)), g -> CASE
+                WHEN NOT contains(g.after, '\n') THEN g.before
+                WHEN NOT contains(g.before, '\n') THEN g.after
+                ELSE concat(regexp_replace(g.before, r'\n[^\n]*\z', ''), regexp_replace(g.after, r'\A[^\n]*', '')) END)[0]),
+        regexp_replace(array_join(slice(p, if(k = 0, 0, least(cuts[k - 1].last + 1, size(p))) + 1,
+            greatest(0, coalesce(get(cuts, k).first, size(p)) - if(k = 0, 0, cuts[k - 1].last + 1))), ''), if(k = 0, r'\A\z', r'\A{SPACE}'), ''))), ''))[0]""")
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.expr("substring(kept, 2, length(kept) - 2)"))
+    cut = joined.withColumn("kept", F.when(F.col("cuts").isNotNull(), kept))
+    return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -107,40 +107,42 @@ def test_crowded_cells_lose_no_link(spark, max_bits):
     assert found == groups(values, pairs)
 
 
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text)
+
+
 def without_repeats(texts, words=50):
-    """Delete every run of lines with `words` words of which an earlier run is a copy, from the definition."""
-    docs = {i: [(n, line.strip(" ")) for n, line in enumerate(t.split("\n")) if line.split()] for i, t in texts.items() if t is not None}
-    first, spans = {}, []
-    for i, lines in sorted(docs.items()):
-        for a in range(len(lines)):
-            for b in range(a, len(lines)):
-                run = [line for _, line in lines[a : b + 1]]
-                sizes = [len(x.split()) for x in run]
-                if sum(sizes) >= words:
-                    # Longer runs are made of runs that lose a line at one end and still are long enough.
-                    if sum(sizes) - sizes[-1] < words or sum(sizes) - sizes[0] < words:
-                        spans.append((i, a, b, tuple(run)))
-                        first[tuple(run)] = min(first.get(tuple(run), (i, a, b)), (i, a, b))
-                    if sum(sizes) - max(sizes[0], sizes[-1]) >= words:
-                        break
-    gone = defaultdict(set)
-    for i, a, b, run in spans:
-        j, _, end = first[run]
-        if i != j or a > end:
-            gone[i].update(range(a, b + 1))
-    return {i: {lines[x][1] for x in gone[i]} for i, lines in docs.items()}, {i: len(gone[i]) for i in docs}
+    """The words that stay when every run of `words` words that copies an earlier one goes, from the definition."""
+    docs = {i: words_of(t) for i, t in texts.items() if t is not None}
+    first, gone = {}, defaultdict(set)
+    for i, found in sorted(docs.items()):
+        for a in range(len(found) - words + 1):
+            j, b = first.setdefault(tuple(found[a : a + words]), (i, a))
+            if i != j or a >= b + words:
+                gone[i].update(range(a, a + words))
+    return {i: [w for n, w in enumerate(found) if n not in gone[i]] for i, found in docs.items()}
 
 
 def test_repeated_passages_match_the_definition(spark):
     docs = documents(spark)
     texts = {r.doc_id: r.text for r in docs.collect()}
-    _, gone = without_repeats(texts)
+    passage = [f"w{n}" for n in range(130)]
+    for i, (a, b) in enumerate([(0, 60), (9, 59), (10, 61), (40, 89), (30, 130), (0, 130)]):  # within one long line, most without anchors
+        texts[1000 + i] = f"own{i} " * i + " ".join(passage[a:b]) + f" more{i}" * 3
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    kept = without_repeats(texts)
     after = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()}
     assert after.keys() == texts.keys()
-    count = lambda t: sum(1 for line in (t or "").split("\n") if line.split())
-    assert {i: count(texts[i]) - count(after[i]) for i in gone} == gone
-    assert sum(gone.values()) > 50
-    assert all(after[i] == texts[i] for i in texts if not gone.get(i))
+    assert {i: words_of(after[i]) for i in kept} == kept
+    assert sum(len(words_of(texts[i])) - len(w) for i, w in kept.items()) > 2000
+    assert all(after[i] == t for i, t in texts.items() if t is None or len(kept[i]) == len(words_of(t)))
+
+
+def test_a_passage_may_begin_and_end_within_a_line(spark):
+    passage = " ".join(f"w{i}" for i in range(54))
+    rows = [(1, f"One begins {passage} one end."), (2, f"Title\nOther start {passage.replace(' w30', chr(10) + 'w30')} other end.\nRest")]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Title\nOther start other end.\nRest"}
 
 
 def test_a_passage_shared_by_two_documents_stays_in_the_first(spark):
