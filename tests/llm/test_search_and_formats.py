@@ -100,6 +100,13 @@ PAGES = {
     f"<body><div id='menu'>Home</div><p>{'long text ' * 20}</p><p>short end</p><div class='footer'>bye</div>": ("long text " * 20).strip() + "\nshort end",
     "plain words": "plain words", "": "", None: "", "<nav>only a menu</nav>": "", "a < b & c": "a < b & c",
     "<div class=ad>buy <b>now</b></div><main>a&nbsp;b<span> c</span></main>": "a b c",
+    # Wrappers around the whole page
+    "<div class='layout with-sidebar'><div class=sidebar>Links</div><article><p>a b</p><div class=share>Send</div></article></div>": "a b",
+    f"<form><div class=menu>Home</div><h1>Title</h1><p>{'word ' * 40}</p></form><p>Terms</p>": "Title\n" + ("word " * 40).strip(),
+    f"<p>{'word ' * 30}</p><div class=comments><p>{'reply ' * 90}</p></div>": ("word " * 30).strip(),
+    # Short blocks at the start, and a notice without a telling name at the end
+    f"<div>Home</div><div><h1>{'t' * 12}</h1><p>{'u' * 20}</p><p>{'v' * 30}</p><p>{'w' * 200}</p><p>End</p></div><div>All rights reserved</div>":
+        "\n".join(["t" * 12, "u" * 20, "v" * 30, "w" * 200, "End"]),
 }
 
 
