@@ -5,60 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sanitas.functions.calendar import date_to_day
-from sanitas.functions.text import clean, compact_date, integer_text, money_text
-from sanitas.operators.bands import age_band_id
-from sanitas.operators.derive import assign_surrogate_keys, max_key
+from sanitas.functions.text import clean, compact_date, money_text
 from sanitas.operators.quality import failed_rules_column
+from sanitas.plans.links import LINK_SOURCES, LINKS, PROFILE, attach_links
 from sanitas.plans.loading import admission_batch_rules
 from sanitas.schema import spec
 from sanitas.session import result_dir, settle
-from sanitas.sources.extract import ingest_admissions, read_extract, resolve_municipality, unique_lookup
-from sanitas.sources.sinks import conform, write_table
+from sanitas.sources.extract import ingest_admissions, read_extract, resolve_municipality
+from sanitas.sources.sinks import write_table
 from sanitas.sources.warehouse import Warehouse, table_path
 
-PROFILE = ("nu_idade_anos", "ds_sexo", "ds_raca_cor", "ds_escolaridade")
-
-
-def _with_profile_id(lines: DataFrame, profiles: DataFrame, name: str) -> DataFrame:
-    """Attach `name`, the id of the equal profile, NULL being equal to NULL."""
-    p = profiles.select(*[F.col(c).alias(f"_{c}") for c in PROFILE], F.col("id_paciente").alias(name))
-    same = F.lit(True)
-    for c in PROFILE:
-        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return lines.join(p, same, "left").drop(*[f"_{c}" for c in PROFILE])
-
 
 def link_admissions(raw: DataFrame, wh: Warehouse, target: str) -> DataFrame:
     """Accepted extract lines with the ids of their patient profile, facility, procedure and bed type.
 
     Profiles that no stored patient has are added to the patient table, which is written under `target` with
-    the linked lines. Codes that are missing or not listed give NULL; no line is dropped for them.
+    the linked lines.
     """
-    extra = ("race", "schooling", "facility_code", "procedure_code", "bed_type_code")
-    typed = ingest_admissions(raw, wh.dim_cid10_categoria, wh.dim_municipio, wh.dim_desfecho_internacao, keep_raw=True, carry=extra)
-    accepted = settle(typed.where(F.size(failed_rules_column(admission_batch_rules())) == 0).select(
-        "co_aih", "id_municipio", "id_tempo_internacao", "vl_total_internacao", "nu_idade_anos", "ds_sexo",
-        clean("race").alias("ds_raca_cor"), clean("schooling").alias("ds_escolaridade"),
-        integer_text("facility_code", "bigint").alias("_facility"), clean("procedure_code").alias("_procedure"), clean("bed_type_code").alias("_bed"),
-    ))
-    cleaned = wh.dim_paciente.select("id_paciente", "nu_idade_anos", F.upper(clean("ds_sexo")).alias("ds_sexo"), *[clean(c).alias(c) for c in PROFILE[2:]])
-    stored = cleaned.groupBy(*PROFILE).agg(F.min("id_paciente").alias("id_paciente"))
-    unknown = _with_profile_id(accepted.select(*PROFILE).where("nu_idade_anos IS NOT NULL").distinct(), stored, "known").where("known IS NULL")
-    new = settle(assign_surrogate_keys(unknown.select(*PROFILE), max_key(wh.dim_paciente, "id_paciente"), "id_paciente"))
-    added = conform(new.withColumn("id_faixa_etaria", age_band_id("nu_idade_anos")), "dim_paciente")
+    typed = ingest_admissions(raw, wh.dim_cid10_categoria, wh.dim_municipio, wh.dim_desfecho_internacao, keep_raw=True, carry=LINK_SOURCES)
+    accepted = typed.where(F.size(failed_rules_column(admission_batch_rules())) == 0).select(
+        "co_aih", "id_municipio", "id_tempo_internacao", "vl_total_internacao", "nu_idade_anos", "ds_sexo", *LINK_SOURCES
+    )
+    linked, added = attach_links(accepted, wh, wh.dim_paciente)
     write_table(wh.dim_paciente.unionByName(added), table_path(target, "dim_paciente"))
-
-    linked = _with_profile_id(_with_profile_id(accepted, stored, "known"), new, "new")
-    for code, table, stored_code, key in (
-        ("_facility", wh.dim_estabelecimento_saude, "co_cnes", "id_estabelecimento"),
-        ("_procedure", wh.dim_procedimento, "co_procedimento", "id_procedimento"),
-        ("_bed", wh.dim_tipo_leito, "co_tipo_leito", "id_tipo_leito"),
-    ):
-        linked = linked.join(unique_lookup(table, stored_code, key).withColumnRenamed(stored_code, code), code, "left")
-    aged = F.col("nu_idade_anos").isNotNull()
     write_table(linked.select(
-        "co_aih", "id_municipio", "id_tempo_internacao", "vl_total_internacao", *PROFILE, F.col("new").isNotNull().alias("perfil_novo"),
-        F.when(aged, F.coalesce("known", "new")).alias("id_paciente"), "id_estabelecimento", "id_procedimento", "id_tipo_leito",
+        "co_aih", "id_municipio", "id_tempo_internacao", "vl_total_internacao", *PROFILE, "perfil_novo", *LINKS
     ), f"{target}/linked_admissions")
     return raw.sparkSession.read.parquet(f"{target}/linked_admissions")
 

@@ -19,6 +19,7 @@ from sanitas.functions.text import strip, valid_competence
 from sanitas.operators import derive, quality
 from sanitas.operators.snapshots import merge_snapshots
 from sanitas.plans.blocks import DEFAULT_LOAD_TIME, ingested_extract
+from sanitas.plans.links import LINK_SOURCES, LINKS, attach_links
 from sanitas.plans.warehouse_views import monthly_load_control_df
 from sanitas.schema import WAREHOUSE_TABLES, spec
 from sanitas.session import job_dir, result_dir
@@ -58,11 +59,11 @@ def admission_batch_rules() -> list[tuple[str, str]]:
     ]
 
 
-def validate_admissions(typed: DataFrame) -> DataFrame:
-    """Add `failed_rules` (sorted rule names) and `accepted` to a typed batch kept with its raw codes."""
+def validate_admissions(typed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Add `failed_rules` (sorted rule names) and `accepted` to a typed batch kept with its raw codes; `carry` names columns to keep."""
     rules = quality.failed_rules_column(admission_batch_rules())
     return typed.withColumn("failed_rules", rules).withColumn("accepted", F.size("failed_rules") == 0).select(
-        *INGEST_COLUMNS, "failed_rules", "accepted"
+        *INGEST_COLUMNS, *carry, "failed_rules", "accepted"
     )
 
 
@@ -94,9 +95,11 @@ def register_admissions_df(accepted: DataFrame, stored: DataFrame | int, outcome
     """Rows to append for accepted admissions: new keys, defaults, billing month, load time, death flag.
 
     `stored` is the stored fact (or its largest key). Keys continue after the largest stored key. The
-    death flag follows the outcome when one is set (even a NULL flag) and is false otherwise.
+    death flag follows the outcome when one is set (even a NULL flag) and is false otherwise. Links to
+    patients and hospitals are kept where `accepted` has them.
     """
-    rows = accepted.select(*[c for c in INGEST_COLUMNS if c not in ("nu_idade_anos", "ds_sexo", "fl_obito")])
+    links = [c for c in LINKS if c in accepted.columns]
+    rows = accepted.select(*[c for c in INGEST_COLUMNS if c not in ("nu_idade_anos", "ds_sexo", "fl_obito")], *links)
     rows = rows.withColumn("fl_obito", F.lit(False))
     rows = derive.apply_defaults(rows, "fato_internacoes")
     rows = rows.withColumn("ds_competencia", F.date_format(day_to_date("id_tempo_internacao"), "yyyyMM"))
@@ -104,13 +107,19 @@ def register_admissions_df(accepted: DataFrame, stored: DataFrame | int, outcome
     start = stored if isinstance(stored, int) else derive.max_key(stored, "id_internacao")
     keyed = derive.assign_surrogate_keys(rows, start, "id_internacao")
     synced = derive.sync_death_flag(keyed, outcomes)
-    return synced.select(*REGISTER_COLUMNS)
+    return synced.select(*REGISTER_COLUMNS, *links)
 
 
 def batch_id_for(load_time: dt.datetime) -> str:
     return "refresh-" + load_time.strftime("%Y%m%dT%H%M%S%f")
 
 
+def current_patients(wh: Warehouse, target: str) -> DataFrame:
+    """The stored patients and those that loads into `target` have added."""
+    added = sinks.read_batches(wh.dim_paciente.sparkSession, f"{target}/dim_paciente", "dim_paciente")
+    return wh.dim_paciente if added is None else wh.dim_paciente.unionByName(added)
+
+
 def register_extract(
     spark: SparkSession, root: str, extract_path: str, target: str, load_time: dt.datetime, strict: bool = False
 ) -> dict[str, DataFrame]:
@@ -118,19 +127,22 @@ def register_extract(
 
     The batch folder is named for the load time, so running again with the same extract and load
     time replaces the batch instead of appending it twice. Keys continue after the stored table and
-    every other committed batch.
+    every other committed batch. Patient profiles that are new are stored first and never replaced, so a
+    repeated load finds them again and the links of other batches stay valid.
     """
     wh = Warehouse(spark, root)
     raw = read_extract(spark, extract_path)
-    typed = ingest_admissions(raw, wh.dim_cid10_categoria, wh.dim_municipio, wh.dim_desfecho_internacao, keep_raw=True)
+    typed = ingest_admissions(raw, wh.dim_cid10_categoria, wh.dim_municipio, wh.dim_desfecho_internacao, keep_raw=True, carry=LINK_SOURCES)
     batch = batch_id_for(load_time)
     accepted, rejected = quarantine_batch(
-        validate_admissions(typed), f"{target}/_staging/{batch}/accepted", f"{target}/quarantine/{batch}", strict
+        validate_admissions(typed, LINK_SOURCES), f"{target}/_staging/{batch}/accepted", f"{target}/quarantine/{batch}", strict
     )
     table_dir = f"{target}/fato_internacoes"
     stored_max = derive.max_key(wh.fato_internacoes, "id_internacao").first().max_key
     start = sinks.first_free_key(spark, target, batch, accepted.count(), stored_max)
-    rows = register_admissions_df(accepted, start, wh.dim_desfecho_internacao, load_time)
+    linked, new_patients = attach_links(accepted, wh, current_patients(wh, target))
+    sinks.append_batch(new_patients, f"{target}/dim_paciente", f"{batch}-{uuid.uuid4().hex}", (), ())
+    rows = register_admissions_df(linked, start, wh.dim_desfecho_internacao, load_time)
     sinks.append_batch(sinks.conform(rows, "fato_internacoes"), table_dir, batch)
     appended = spark.read.schema(spec("fato_internacoes").ddl).parquet(f"{table_dir}/{sinks.BATCH_COLUMN}={batch}")
     return {"raw": raw, "accepted": accepted, "rejected": rejected, "appended": appended, "table_dir": table_dir}
@@ -214,6 +226,7 @@ def monthly_refresh_run(
     control = monthly_load_control_df(current)
     sinks.write_table(control, f"{target}/vw_controle_carga_mensal")
     current.createOrReplaceTempView("fato_internacoes_atual")
+    current_patients(wh, target).createOrReplaceTempView("dim_paciente_atual")
     spark.read.parquet(f"{target}/vw_controle_carga_mensal").createOrReplaceTempView("vw_controle_carga_mensal")
     lines = out["raw"].agg(F.count(F.lit(1)).alias("extract_lines"))
     acc = out["accepted"].agg(F.count(F.lit(1)).alias("accepted"))

@@ -25,6 +25,24 @@ def test_every_accepted_line_is_linked_and_new_profiles_are_stored(spark, sf0001
     assert linked.where("id_estabelecimento IS NOT NULL").count() > 0 and linked.where("id_procedimento IS NOT NULL").count() > 0
 
 
+def test_registered_admissions_are_linked_to_stored_and_new_patients(spark, sf0001):
+    wh = Warehouse(spark, sf0001)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    extract = f"{sf0001}/extrato_internacoes.parquet"
+    first = loading.register_extract(spark, sf0001, extract, target, loading.DEFAULT_LOAD_TIME)
+    links = sorted(map(tuple, first["appended"].select("id_internacao", "id_paciente").collect()), key=str)
+    assert first["appended"].where("id_paciente IS NOT NULL").count() == first["accepted"].where("nu_idade_anos IS NOT NULL").count() > 0
+    patients = loading.current_patients(wh, target)
+    assert patients.count() == patients.select("id_paciente").distinct().count() > wh.dim_paciente.count()
+    children = first["appended"].join(patients, "id_paciente").where("nu_idade_anos < 5").count()
+    assert children == first["accepted"].where("nu_idade_anos < 5").count() > 0
+    assert first["appended"].where("id_estabelecimento IS NOT NULL").count() > 0
+    known = patients.count()
+    again = loading.register_extract(spark, sf0001, extract, target, loading.DEFAULT_LOAD_TIME)
+    assert loading.current_patients(wh, target).count() == known
+    assert len(links) == again["appended"].count() and again["appended"].join(patients, "id_paciente").count() == again["appended"].where("id_paciente IS NOT NULL").count()
+
+
 def test_areas_follow_links_over_any_number_of_steps(spark):
     facilities = spark.createDataFrame([(i, i if i < 9 else None) for i in range(1, 10)], "id_estabelecimento bigint, id_municipio bigint")
     stays = [(5, 4), (4, 3), (3, 2), (2, 2), (7, 8), (7, 6), (6, 9), (6, None), (6, 99)]
