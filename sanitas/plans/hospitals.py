@@ -73,7 +73,7 @@ def readmissions_df(adm: DataFrame, within_days: int = READMISSION_DAYS) -> Data
     alive = known.where("id_tempo_alta >= id_tempo_internacao AND NOT coalesce(fl_obito, false)")
     left = alive.groupBy("id_paciente", "id_municipio", F.col("id_tempo_alta").alias("day")).agg(F.min("id_internacao").alias("before")).selectExpr(
         "id_paciente", "id_municipio", "day", "before", "CAST(NULL AS bigint) AS id_internacao",
-        f"explode(array_distinct(array((day + 1) div {SPAN_DAYS}, (day + {within_days}) div {SPAN_DAYS}))) AS span",
+        f"explode(sequence((day + 1) div {SPAN_DAYS}, (day + {within_days}) div {SPAN_DAYS})) AS span",
     )
     came = known.selectExpr(
         "id_paciente", "id_municipio", "id_tempo_internacao AS day", "CAST(NULL AS bigint) AS before", "id_internacao",

@@ -43,6 +43,13 @@ def test_registered_admissions_are_linked_to_stored_and_new_patients(spark, sf00
     assert len(links) == again["appended"].count() and again["appended"].join(patients, "id_paciente").count() == again["appended"].where("id_paciente IS NOT NULL").count()
 
 
+def test_readmissions_are_found_within_long_windows(spark):
+    stays = [(1, 7, 3, 0, 10), (2, 7, 3, 80, 82), (3, 7, 3, 300, 301)]
+    adm = spark.createDataFrame(stays, "id_internacao long, id_paciente long, id_municipio long, id_tempo_internacao long, id_tempo_alta long")
+    found = hospitals.readmissions_df(adm.withColumn("fl_obito", F.lit(False)), 150).collect()
+    assert [(r.id_internacao, r.id_internacao_anterior, r.dias_desde_alta) for r in found] == [(2, 1, 70)]
+
+
 def test_areas_follow_links_over_any_number_of_steps(spark):
     facilities = spark.createDataFrame([(i, i if i < 9 else None) for i in range(1, 10)], "id_estabelecimento bigint, id_municipio bigint")
     stays = [(5, 4), (4, 3), (3, 2), (2, 2), (7, 8), (7, 6), (6, 9), (6, None), (6, 99)]
