@@ -12,14 +12,14 @@ texts of a block, one after the other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sanitas.llm.common import split_words, text_blocks
+
 MIN_WORDS = 12
 #: Bytes of text that share a suffix array; a longer text has one to itself.
 BLOCK_BYTES = 4 << 20
@@ -169,23 +169,9 @@ def find_runs(words: np.ndarray, sizes: np.ndarray, min_words: int = MIN_WORDS)
     return found[np.lexsort((found[:, 2], found[:, 0]))]
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    total, start = np.cumsum(size), 0
-    while start < batch.num_rows:
-        before = total[start] - size[start]
-        stop = max(start + 1, int(np.searchsorted(total, before + BLOCK_BYTES, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _collapse(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     """The texts' runs and their words without repetitions."""
-    texts = pc.ascii_trim_whitespace(pc.fill_null(batch["text"], ""))
-    split = pc.ascii_split_whitespace(texts)
-    sizes = np.where(pc.equal(texts, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(split).to_numpy(zero_copy_only=False))
-    flat = split.flatten()
-    flat = flat.filter(pc.not_equal(flat, ""))
+    flat, sizes = split_words(batch["text"])
     runs = find_runs(flat.dictionary_encode().indices.to_numpy().astype(np.int64), sizes, min_words)
 
     change = np.zeros(len(flat) + 1, np.int64)
@@ -216,7 +202,7 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(FOUND).fields])
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: (_collapse(block, min_words) for batch in batches for block in _blocks(batch)), schema
+        lambda batches: (_collapse(block, min_words) for batch in batches for block in text_blocks(batch, BLOCK_BYTES)), schema
     )
 
 
