@@ -7,9 +7,10 @@ differs, so every chunk is filed under each choice of 4 of its numbers, and such
 For sets that share 80 % of their shingles, 15 numbers differ on average, and more than 29 in about one pair
 out of 30,000.
 
-Cells can be crowded, so their pairs are never all written out. First every member meets just the lowest one of
-its cell; then only documents that are still in different groups meet. In cells with many such members, they have
-to share one of their rarest shingles, too, as sets that overlap so much always do. Full sets confirm each link.
+Cells can be crowded, so their pairs are never all written out. First every member meets just the one member of
+its cell that shares most cells with others, which links most copies to the least altered one. Then only documents
+that are still in different groups meet. In cells with many such members, they have to share one of their rarest
+shingles, too, and early enough for the rest to overlap so much. Full sets confirm each link.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ MAX_DIFFERENT = CHUNKS * (ERRORS + 1) - 1
 PACKED = 15
 BLOCK_BYTES = 1 << 20
 #: Members of a cell up to which those of different groups meet directly.
-ROOMY_CELL = 64
+ROOMY_CELL = 16
 SIMILAR_PERCENT = 80
 
 _pick = np.random.default_rng(42)
@@ -142,20 +143,22 @@ class _Texts:
         return settle(both.where(f"100L * common >= {percent}L * (n - common)").select("a", "b"))
 
 
-def _across(members: DataFrame) -> DataFrame:
+def _across(members: DataFrame, condition: str = "true") -> DataFrame:
     """Pairs (a, b) of members (cell, node, label, packed) that share a cell, not a label, and have close signatures."""
     mixed = members.groupBy("cell").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("cell")
     left = members.join(mixed, "cell")
     return left.alias("x").join(left.alias("y"), F.expr(
-        f"x.cell = y.cell AND x.node < y.node AND x.label <> y.label AND {_different('x.packed', 'y.packed')} <= {MAX_DIFFERENT}"
+        f"x.cell = y.cell AND x.node < y.node AND x.label <> y.label AND {condition}"
+        f" AND {_different('x.packed', 'y.packed')} <= {MAX_DIFFERENT}"
     )).selectExpr("x.node AS a", "y.node AS b")
 
 
-def _by_rarest(crowd: DataFrame, texts: _Texts, percent: int) -> DataFrame:
-    """The members of the `crowd` (node, label, packed), filed under their rarest shingles as cells.
+def _across_by_rarest(crowd: DataFrame, texts: _Texts, percent: int) -> DataFrame:
+    """Pairs of different labels in the `crowd` (node, label, packed) whose rarest shingles allow for similar sets.
 
-    In one order of all shingles, two sets that share `percent` of a hundred have one in common among the first
-    of each: as many as the other may lack, and one more.
+    All sets are put into one order, rarest shingle first. Two sets that share `percent` of a hundred have one in
+    common among the first of each, as many as the other may lack and one more. From the first common one on, the
+    rest of both sets must be long enough for all that they have to share.
     """
     members = settle(crowd.join(texts.sets(crowd), "node"))
     each = members.select("node", F.explode("shingles").alias("shingle"))
@@ -163,17 +166,21 @@ def _by_rarest(crowd: DataFrame, texts: _Texts, percent: int) -> DataFrame:
     # Shingles that nobody else has come first of all. They can't be shared, so only their number counts.
     ranked = each.join(often, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
     first = f"size(shared) - (size(shingles) * {percent} + 99) div 100 + 1"
-    return members.join(ranked, "node").selectExpr(
-        "node", "label", "packed", f"explode(slice(shared, 1, CAST(greatest(0, {first}) AS int))) AS first"
-    ).selectExpr("first.shingle AS cell", "node", "label", "packed")
+    filed = members.join(ranked, "node").selectExpr(
+        "node", "label", "packed", "size(shingles) AS n", "size(shared) AS n_shared",
+        f"posexplode(slice(shared, 1, CAST(greatest(0, {first}) AS int))) AS (place, first)",
+    ).selectExpr("first.shingle AS cell", "node", "label", "packed", "n", "n_shared - place AS rest")
+    return _across(filed, f"{100 + percent}L * least(x.rest, y.rest) >= {percent}L * (x.n + y.n)")
 
 
 def _links(texts: _Texts, cells: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all nodes with similar sets, directly or in steps; `cells` has the rows (cell, node)."""
-    shared = cells.groupBy("cell").agg(F.count("*").alias("members"), F.min("node").alias("lowest")).where("members > 1")
+    shared = cells.groupBy("cell").agg(F.count("*").alias("members")).where("members > 1")
     grid = settle(cells.join(shared, "cell"))
+    company = grid.groupBy("node").agg(F.sum("members").alias("company"))
+    hubs = grid.join(company, "node").groupBy("cell").agg(F.max(F.struct("company", "node")).alias("hub"))
     packed = texts.nodes.select("node", "packed")
-    stars = grid.where("node <> lowest").selectExpr("lowest AS a", "node AS b").distinct()
+    stars = grid.join(hubs, "cell").where("node <> hub.node").selectExpr("hub.node AS a", "node AS b").distinct()
     near = stars.join(packed.toDF("a", "a_packed"), "a").join(packed.toDF("b", "b_packed"), "b").where(
         f"{_different('a_packed', 'b_packed')} <= {MAX_DIFFERENT}"
     )
@@ -184,7 +191,7 @@ def _links(texts: _Texts, cells: DataFrame, percent: int) -> DataFrame:
     mixed = labelled.groupBy("cell").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("cell")
     left = settle(labelled.join(mixed, "cell").join(packed, "node").select("cell", "members", "node", "label", "packed"))
     crowd = left.where(F.col("members") > ROOMY_CELL).select("node", "label", "packed").dropDuplicates(["node"])
-    pairs = _across(left.where(F.col("members") <= ROOMY_CELL).drop("members")).union(_across(_by_rarest(crowd, texts, percent)))
+    pairs = _across(left.where(F.col("members") <= ROOMY_CELL).drop("members")).union(_across_by_rarest(crowd, texts, percent))
     return links.union(texts.confirmed(pairs.distinct(), percent))
 
 
