@@ -186,7 +186,10 @@ def _links(texts: _Texts, cells: DataFrame, percent: int) -> DataFrame:
     )
     links = texts.confirmed(near.select("a", "b"), percent)
 
-    labels = connected_components(links).withColumnRenamed("component", "label")
+    # Documents with the same label are known to be connected; those with different ones may be.
+    labels = links.join(company.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
+        F.max(F.struct("company", "a")).alias("hub")
+    ).selectExpr("node", "hub.a AS label")
     labelled = grid.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("cell").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("cell")
     left = settle(labelled.join(mixed, "cell").join(packed, "node").select("cell", "members", "node", "label", "packed"))
