@@ -7,8 +7,8 @@ leave it, plus the pieces that end with it, so its count follows from theirs, on
 with a single way on or back has nothing of its own to tell: it lies on an unbranched path and is left out in
 favour of the longer phrase.
 
-Words that are rarer than the phrases looked for can't be in one, so they end a piece like a punctuation mark.
-Which words these are, a filter of fixed size tells each task.
+Words and neighbouring pairs of words that are rarer than the phrases looked for can't be in one, so edges end
+there as at a punctuation mark. Which ones these are, filters of fixed size tell each task.
 """
 
 from __future__ import annotations
@@ -51,27 +51,44 @@ def _tokens(batch: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray, np.n
     return tokens, is_word[code], text, hashes[code] * np.uint64(3) + salt[text], languages
 
 
-def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """How often each word, by its hash, occurs in a batch, and with a null hash, how many words each language has."""
-    _, is_word, text, hashes, languages = _tokens(batch)
-    word, first, count = np.unique(hashes[is_word], return_index=True, return_counts=True)
+def _is_in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes.view(np.int64) % FILTER_BITS
+    return ((bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def _pairs(kept: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token and the next are kept words of one text, and the hash of both."""
+    both = np.append(kept[:-1] & kept[1:] & (text[:-1] == text[1:]), False)[: len(kept)]
+    return both, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -1)
+
+
+def _count(batch: pa.RecordBatch, frequent: np.ndarray | None = None) -> pa.RecordBatch:
+    """How often each word, by its hash, occurs in a batch, or, given the frequent words, each pair of them.
+
+    With a null hash, how many words or pairs each language has.
+    """
+    _, counted, text, hashes, languages = _tokens(batch)
+    if frequent is not None:
+        counted, hashes = _pairs(counted & _is_in(frequent, hashes), text, hashes)
+    key, first, count = np.unique(hashes[counted], return_index=True, return_counts=True)
     names = np.array(languages, object)
-    total = np.bincount(text[is_word], minlength=len(languages))
+    total = np.bincount(text[counted], minlength=len(languages))
     return pa.RecordBatch.from_arrays([
-        pa.array([*names[text[is_word][first]], *names], pa.string()),
-        pa.array([*word.view(np.int64).tolist(), *[None] * len(names)], pa.int64()), pa.array(np.append(count, total)),
-    ], ["lang", "word", "n"])
+        pa.array([*names[text[counted][first]], *names], pa.string()),
+        pa.array([*key.view(np.int64).tolist(), *[None] * len(names)], pa.int64()), pa.array(np.append(count, total)),
+    ], ["lang", "key", "n"])
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1].astype(np.int64)
 
 
-def _count_edges(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
-    """The stretches of up to `LONGEST` frequent words that begin at each word, with their counts in the batch."""
+def _count_edges(batch: pa.RecordBatch, frequent: np.ndarray, frequent_pairs: np.ndarray) -> pa.RecordBatch:
+    """The stretches of up to `LONGEST` words, all pairs frequent, that begin at frequent words, with their counts in the batch."""
     tokens, is_word, text, hashes, languages = _tokens(batch)
-    bit = (hashes.view(np.int64) % FILTER_BITS).astype(np.int64)
-    kept = is_word & ((frequent[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
+    kept = is_word & _is_in(frequent, hashes)
+    both, pair = _pairs(kept, text, hashes)
+    both &= _is_in(frequent_pairs, pair)
     code = np.where(kept, tokens.indices.to_numpy().astype(np.int64) + 1, 0)
     start = np.flatnonzero(kept)
     size = len(tokens.dictionary) + 1
@@ -80,7 +97,7 @@ def _count_edges(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
     key, length, going = _dense(language[start] * size + code[start]), np.ones(len(start), np.int64), np.ones(len(start), bool)
     for step in range(1, LONGEST):
         at = np.minimum(start + step, len(code) - 1)
-        going &= (start + step < len(code)) & (code[at] > 0) & (text[at] == text[start])
+        going &= both[at - 1] & (start + step < len(code))
         length += going
         key = _dense(key * size + np.where(going, code[at], 0))
     _, first, count = np.unique(key, return_index=True, return_counts=True)
@@ -94,10 +111,10 @@ def _count_edges(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.RecordBatch:
     ], ["lang", "phrase", "words", "n"])
 
 
-def _frequent_words(counts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap of 8 MB, whatever the number of words, in which the hashes of all frequent words are set."""
-    bit = f"pmod(word, {FILTER_BITS})"
-    maps = counts.where(f"word IS NOT NULL AND n >= {min_count}").groupBy(F.expr(f"{bit} div {BITMAP_BITS}").alias("part")).agg(
+def _frequent(counts: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap of 8 MB, whatever their number, in which all frequent keys are set."""
+    bit = f"pmod(key, {FILTER_BITS})"
+    maps = counts.where(f"key IS NOT NULL AND n >= {min_count}").groupBy(F.expr(f"{bit} div {BITMAP_BITS}").alias("part")).agg(
         F.expr(f"bitmap_construct_agg({bit} % {BITMAP_BITS})").alias("bits")
     )
     out = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
@@ -110,21 +127,26 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     """`lang, phrase, words, f` for all phrases of up to 5 words that occur `min_count` times, and `lang, n`, all words."""
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     blocks = lambda work: lambda batches: (work(block) for batch in batches for block in text_blocks(batch, BLOCK_BYTES))
-    counts = settle(texts.mapInArrow(blocks(_count_words), "lang string, word long, n long").groupBy("lang", "word").agg(
-        F.sum("n").alias("n")
-    ).where(f"word IS NULL OR n >= {min_count}"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_words(counts, min_count))
+    context = docs.sparkSession.sparkContext
+
+    def counts(work) -> DataFrame:
+        found = texts.mapInArrow(blocks(work), "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+        return settle(found.where(f"key IS NULL OR n >= {min_count}"))
+
+    words = counts(_count)
+    frequent = context.broadcast(_frequent(words, min_count))
+    pairs = context.broadcast(_frequent(counts(lambda block: _count(block, frequent.value)), min_count))
     edges = settle(texts.mapInArrow(
-        blocks(lambda block: _count_edges(block, frequent.value)), "lang string, phrase string, words int, n long"
+        blocks(lambda block: _count_edges(block, frequent.value, pairs.value)), "lang string, phrase string, words int, n long"
     ).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
     levels = [edges.where(f"words = {LONGEST}").select("lang", "phrase", "n")]
-    for words in range(LONGEST - 1, 0, -1):
-        flow = levels[-1].select("lang", F.substring_index("phrase", " ", words).alias("phrase"), "n")
-        ends = edges.where(f"words = {words}").select("lang", "phrase", "n")
+    for size in range(LONGEST - 1, 0, -1):
+        flow = levels[-1].select("lang", F.substring_index("phrase", " ", size).alias("phrase"), "n")
+        ends = edges.where(f"words = {size}").select("lang", "phrase", "n")
         levels.append(flow.union(ends).groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     found = reduce(DataFrame.union, (level.where(f"n >= {min_count}").selectExpr(
         "lang", "phrase", f"{LONGEST - k} AS words", "n AS f") for k, level in enumerate(levels)))
-    return settle(found), counts.where("word IS NULL").select("lang", "n")
+    return settle(found), words.where("key IS NULL").select("lang", "n")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
