@@ -30,7 +30,7 @@ def attach_links(accepted: DataFrame, wh: Warehouse, patients: DataFrame) -> tup
     """Typed lines with the ids of their patient profile, facility, procedure and bed type, and the patients to add.
 
     `accepted` has the raw columns of `LINK_SOURCES`. Profiles that none of `patients` has get new ids. Codes that
-    are missing or not listed give NULL; no line is dropped for them.
+    are missing or not listed, or whose table the warehouse doesn't have, give NULL; no line is dropped for them.
     """
     lines = settle(accepted.withColumns({
         "ds_raca_cor": clean("race"), "ds_escolaridade": clean("schooling"), "_facility": integer_text("facility_code", "bigint"),
@@ -44,9 +44,9 @@ def attach_links(accepted: DataFrame, wh: Warehouse, patients: DataFrame) -> tup
 
     linked = _with_profile_id(_with_profile_id(lines, stored, "known"), new, "new")
     for code, table, stored_code, key in (
-        ("_facility", wh.dim_estabelecimento_saude, "co_cnes", "id_estabelecimento"),
-        ("_procedure", wh.dim_procedimento, "co_procedimento", "id_procedimento"),
-        ("_bed", wh.dim_tipo_leito, "co_tipo_leito", "id_tipo_leito"),
+        ("_facility", wh.table_or_empty("dim_estabelecimento_saude"), "co_cnes", "id_estabelecimento"),
+        ("_procedure", wh.table_or_empty("dim_procedimento"), "co_procedimento", "id_procedimento"),
+        ("_bed", wh.table_or_empty("dim_tipo_leito"), "co_tipo_leito", "id_tipo_leito"),
     ):
         linked = linked.join(unique_lookup(table, stored_code, key).withColumnRenamed(stored_code, code), code, "left").drop(code)
     aged = F.col("nu_idade_anos").isNotNull()

@@ -115,37 +115,42 @@ def batch_id_for(load_time: dt.datetime) -> str:
 
 
 def current_patients(wh: Warehouse, target: str) -> DataFrame:
-    """The stored patients and those that loads into `target` have added."""
-    added = sinks.read_batches(wh.dim_paciente.sparkSession, f"{target}/dim_paciente", "dim_paciente")
-    return wh.dim_paciente if added is None else wh.dim_paciente.unionByName(added)
+    """The stored patients, if any, and those that loads into `target` have added."""
+    stored = wh.table_or_empty("dim_paciente")
+    added = sinks.read_batches(wh.spark, f"{target}/dim_paciente", "dim_paciente")
+    return stored if added is None else stored.unionByName(added)
 
 
-def register_extract(
-    spark: SparkSession, root: str, extract_path: str, target: str, load_time: dt.datetime, strict: bool = False
+def register_lines(
+    raw: DataFrame, wh: Warehouse, target: str, batch: str, stored_max: int, load_time: dt.datetime, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Ingest, validate, quarantine and append one extract to the admission table under `target`.
+    """Ingest, validate, quarantine and append raw extract lines as one batch of the admission table under `target`.
 
-    The batch folder is named for the load time, so running again with the same extract and load
-    time replaces the batch instead of appending it twice. Keys continue after the stored table and
-    every other committed batch. Patient profiles that are new are stored first and never replaced, so a
-    repeated load finds them again and the links of other batches stay valid.
+    Running a batch again replaces it instead of appending it twice. Keys continue after the stored table, whose
+    largest is `stored_max`, and every other committed batch, however it was loaded. Patient profiles that are new
+    are stored first and never replaced, so a repeated load finds them again and the links of other batches stay valid.
     """
-    wh = Warehouse(spark, root)
-    raw = read_extract(spark, extract_path)
     typed = ingest_admissions(raw, wh.dim_cid10_categoria, wh.dim_municipio, wh.dim_desfecho_internacao, keep_raw=True, carry=LINK_SOURCES)
-    batch = batch_id_for(load_time)
     accepted, rejected = quarantine_batch(
         validate_admissions(typed, LINK_SOURCES), f"{target}/_staging/{batch}/accepted", f"{target}/quarantine/{batch}", strict
     )
-    table_dir = f"{target}/fato_internacoes"
-    stored_max = derive.max_key(wh.fato_internacoes, "id_internacao").first().max_key
-    start = sinks.first_free_key(spark, target, batch, accepted.count(), stored_max)
+    start = sinks.first_free_key(wh.spark, target, batch, accepted.count(), stored_max)
     linked, new_patients = attach_links(accepted, wh, current_patients(wh, target))
     sinks.append_batch(new_patients, f"{target}/dim_paciente", f"{batch}-{uuid.uuid4().hex}", (), ())
     rows = register_admissions_df(linked, start, wh.dim_desfecho_internacao, load_time)
-    sinks.append_batch(sinks.conform(rows, "fato_internacoes"), table_dir, batch)
-    appended = spark.read.schema(spec("fato_internacoes").ddl).parquet(f"{table_dir}/{sinks.BATCH_COLUMN}={batch}")
-    return {"raw": raw, "accepted": accepted, "rejected": rejected, "appended": appended, "table_dir": table_dir}
+    folder = sinks.append_batch(sinks.conform(rows, "fato_internacoes"), f"{target}/fato_internacoes", batch)
+    appended = wh.spark.read.schema(spec("fato_internacoes").ddl).parquet(folder)
+    return {"accepted": accepted, "rejected": rejected, "appended": appended}
+
+
+def register_extract(
+    spark: SparkSession, root: str, extract_path: str, target: str, load_time: dt.datetime, strict: bool = False
+) -> dict[str, DataFrame]:
+    """Append one extract, as `register_lines` does, in a batch named for the load time."""
+    wh, raw = Warehouse(spark, root), read_extract(spark, extract_path)
+    stored_max = derive.max_key(wh.fato_internacoes, "id_internacao").first().max_key
+    out = register_lines(raw, wh, target, batch_id_for(load_time), stored_max, load_time, strict)
+    return {**out, "raw": raw, "table_dir": f"{target}/fato_internacoes"}
 
 
 # --- whole-warehouse loading -------------------------------------------------------------------

@@ -6,14 +6,17 @@ returns the rows the query of that name must return.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL of one query; `{other}` in it stands for the SQL of another."""
+    text = (HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+)\}", lambda m: load(m[1]).strip().rstrip(";"), text)
 
 
 def all_queries() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}
+    return {p.stem: load(p.stem) for p in sorted(HERE.glob("*.sql"))}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sanitas.functions.numeric import mean_half_up
 from sanitas.operators.joins import join_disease_hierarchy
 from sanitas.operators.snapshots import join_asof
-from sanitas.schema import WAREHOUSE_TABLES
+from sanitas.schema import SPECS
 from sanitas.sources.warehouse import Warehouse
 
 BENCHMARK_MESSAGE = "A economia projetada é baseada na média ideal de: "
@@ -154,4 +154,6 @@ def benchmark_admission_cost_aligned(spark: SparkSession, root: str) -> DataFram
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
-    return register_views_df(Warehouse(spark, root), tuple(s.name for s in WAREHOUSE_TABLES))
+    wh = Warehouse(spark, root)
+    stored = tuple(s.name for s in SPECS.values() if wh.has(s.name))
+    return register_views_df(wh, stored)

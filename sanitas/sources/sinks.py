@@ -9,7 +9,7 @@ twice, and readers of the table folder see stored files plus every committed bat
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, functions as F
 
 from sanitas.schema import spec
 
@@ -24,14 +24,24 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), so
     Rows of a partitioned table are gathered by folder first, so that not every task writes a file into every
     folder; adaptive execution splits folders that are too large for one task.
     """
+    _writer(df, partition_by, sort_by).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...] = ()) -> None:
+    """Overwrite just those partitions of the table at `path` that `df` has rows for; others keep their files.
+
+    `df` must not read from `path` any more: settle it first.
+    """
+    _writer(df, partition_by, sort_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def _writer(df: DataFrame, partition_by: tuple[str, ...], sort_by: tuple[str, ...]) -> DataFrameWriter:
     if partition_by:
         df = df.hint("rebalance", *map(F.col, partition_by))
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame | None:

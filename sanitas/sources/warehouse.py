@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sanitas.schema import TableSpec, spec
@@ -64,6 +64,20 @@ class Warehouse:
             self._cache[name] = scan_table(self.spark, self.root, name, self.verify)
         return self._cache[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the warehouse stores the table."""
+        try:
+            self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
+    def table_or_empty(self, name: str) -> DataFrame:
+        """The table, or one without rows if the warehouse doesn't have it."""
+        return self.table(name) if self.has(name) else self.spark.createDataFrame([], spec(name).ddl)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

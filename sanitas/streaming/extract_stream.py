@@ -19,9 +19,7 @@ from sanitas.operators.derive import max_key
 from sanitas.operators.quality import failed_rules_column
 from sanitas.plans.loading import (
     admission_batch_rules,
-    quarantine_batch,
-    register_admissions_df,
-    validate_admissions,
+    register_lines,
 )
 from sanitas.schema import EXTRATO_INTERNACOES, spec
 from sanitas.sources import sinks
@@ -64,22 +62,14 @@ def start_admission_stream(
     """Register each micro-batch as a batch load does and append it to `target`/fato_internacoes.
 
     Batch b is stamped `load_time + b seconds`, a pure function of the batch, so a replayed batch is
-    identical. Keys continue after the stored table and all other batches; a replay gets its keys again.
+    identical. Keys continue after the stored table and all other batches; a replay gets its keys again. Patients
+    and hospitals are linked as in a batch load.
     """
     wh = Warehouse(spark, root)
-    table_dir = f"{target}/fato_internacoes"
     stored_max = max_key(wh.fato_internacoes, "id_internacao").first().max_key
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name("stream", batch_id)
-        typed = ingest_admissions(batch, wh.dim_cid10_categoria, wh.dim_municipio, wh.dim_desfecho_internacao, keep_raw=True)
-        accepted, _ = quarantine_batch(
-            validate_admissions(typed), f"{target}/_staging/{name}/accepted", f"{target}/quarantine/{name}"
-        )
-        start = sinks.first_free_key(spark, target, name, accepted.count(), stored_max)
-        stamp = load_time + dt.timedelta(seconds=batch_id)
-        rows = register_admissions_df(accepted, start, wh.dim_desfecho_internacao, stamp)
-        sinks.append_batch(sinks.conform(rows, "fato_internacoes"), table_dir, name)
+        register_lines(batch, wh, target, _batch_name("stream", batch_id), stored_max, load_time + dt.timedelta(seconds=batch_id))
 
     return _run(source.writeStream.foreachBatch(process), checkpoint, available_now)
 
