@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sanitas.session import settle
+
 #: ASCII white space separates words; every other character belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -40,16 +42,23 @@ def text_blocks(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBat
         start = stop
 
 
-def possibly_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The `rows` whose `key` occurs in the column `key` of `wanted`, and few others, without a shuffle of `rows`.
+def split_by_filter(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `key` (a column or SQL) may occur in the column `key` of `wanted`, and those whose can't.
 
-    A bitmap of fixed size stands for the wanted keys. With very many of them it lets most rows pass, so an
-    exact join has to follow.
+    `rows` are not shuffled: a bitmap of fixed size stands for the wanted keys. With very many of them it lets most
+    rows into the first part, so an exact join has to follow there.
     """
-    bit = f"pmod(xxhash64({key}), {FILTER_BITS})"
-    maps = wanted.selectExpr(f"{bit} AS bit").groupBy(F.expr(f"bit div {BITMAP_BITS}").alias("part_")).agg(
+    bit = lambda value: f"pmod(xxhash64({value}), {FILTER_BITS})"
+    maps = settle(wanted.selectExpr(f"{bit('key')} AS bit").groupBy(F.expr(f"bit div {BITMAP_BITS}").alias("part_")).agg(
         F.expr(f"bitmap_construct_agg(bit % {BITMAP_BITS})").alias("map_")
-    )
-    marked = rows.withColumn("bit_", F.expr(bit)).withColumn("part_", F.expr(f"bit_ div {BITMAP_BITS}")).join(F.broadcast(maps), "part_")
+    ))
+    placed = rows.withColumn("bit_", F.expr(bit(key))).withColumn("part_", F.expr(f"bit_ div {BITMAP_BITS}"))
     byte = f"CAST(conv(hex(substring(map_, CAST(bit_ % {BITMAP_BITS} div 8 AS int) + 1, 1)), 16, 10) AS int)"
-    return marked.where(f"getbit({byte}, CAST(bit_ % 8 AS int)) = 1").drop("bit_", "part_", "map_")
+    marked = placed.join(F.broadcast(maps), "part_", "left").withColumn("may_", F.expr(f"map_ IS NOT NULL AND getbit({byte}, CAST(bit_ % 8 AS int)) = 1"))
+    helpers = ("bit_", "part_", "map_", "may_")
+    return marked.where("may_").drop(*helpers), marked.where("NOT may_").drop(*helpers)
+
+
+def possibly_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The first part of `split_by_filter`: all rows with a wanted key, and few others."""
+    return split_by_filter(rows, key, wanted)[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sanitas.llm.common import SPACE, WORD, read
+from sanitas.llm.common import SPACE, WORD, possibly_in, read, split_by_filter
 from sanitas.session import settle
 
 PASSAGE_WORDS = 50
@@ -47,7 +47,8 @@ def _passages(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     prints = texts.select("text_hash", "first", F.posexplode("prints").alias("nth", "run"))
     shared = prints.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
     suspects = prints.join(shared, "run").groupBy("text_hash", "first").agg(F.sort_array(F.collect_list("nth")).alias("nths"))
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("hash_"))
+    suspects = settle(suspects)
+    rows = possibly_in(docs.select("doc_id", "text", F.xxhash64("text").alias("hash_")), "hash_", suspects.select(F.col("text_hash").alias("key")))
     found = rows.join(suspects, (rows.hash_ == suspects.text_hash) & rows.doc_id.eqNullSafe(suspects["first"]["doc_id"]))
     at_ends = f"filter(transform(words, (x, i) -> if(contains('{ENDS}', right(x, 1)), i, NULL)), i -> i IS NOT NULL)"
     anchors = _let("marks", f"concat(array({-gap - 1}), {at_ends}, array(size(words)))", f"""flatten(transform(marks, (m, j) -> concat(
@@ -90,8 +91,10 @@ def drop_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataF
     is. The first copy of a passage always keeps it, unless part of it repeats something still earlier.
     Lines that lose all their words go with their line break.
     """
-    found = repeated_passages(docs, words)
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash_"))
+    found = settle(repeated_passages(docs, words))
+    rows, untouched = split_by_filter(
+        docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash_")), "hash_", found.select(F.col("text_hash").alias("key"))
+    )
     joined = rows.join(found, rows.hash_ == found.text_hash, "left").withColumn(
         "cuts", F.expr("if(row.doc_id <=> first.doc_id, cuts, if(text_hash IS NULL, NULL, array(struct(0 AS first, 2147483646 AS last))))")
     )
@@ -109,7 +112,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataF
             greatest(0, coalesce(get(cuts, k).first, size(p)) - if(k = 0, 0, cuts[k - 1].last + 1))), ''), if(k = 0, r'\A\z', r'\A{SPACE}'), ''))), ''))[0]""")
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.expr("substring(kept, 2, length(kept) - 2)"))
     cut = joined.withColumn("kept", F.when(F.col("cuts").isNotNull(), kept))
-    return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return cut.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]).union(untouched.select("row.*"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -127,7 +127,7 @@ class _Texts:
 
     def sets(self, wanted: DataFrame) -> DataFrame:
         """`node, shingles` for the wanted nodes, and possibly for some others."""
-        ids = self.nodes.join(wanted.select("node").distinct(), "node").select("doc_id")
+        ids = self.nodes.join(wanted.select("node").distinct(), "node").select(F.col("doc_id").alias("key"))
         return possibly_in(self.docs, "doc_id", ids).mapInArrow(
             lambda batches: (_sets(block) for batch in batches for block in text_blocks(batch, BLOCK_BYTES)), "node long, shingles array<long>"
         ).groupBy("node").agg(F.any_value("shingles").alias("shingles"))

@@ -6,7 +6,7 @@ import random
 import re
 
 from sanitas.llm import minhash
-from sanitas.llm.common import WORD, possibly_in
+from sanitas.llm.common import WORD, split_by_filter
 from tests.llm.rows import documents, no_documents
 
 
@@ -70,5 +70,6 @@ def test_rows_without_id_and_a_long_text(spark):
 
 def test_the_filter_lets_all_wanted_keys_pass(spark):
     rows = spark.range(100_000).withColumnRenamed("id", "key")
-    passed = possibly_in(rows, "key", rows.where("key % 100 = 7"))
+    passed, others = split_by_filter(rows, "key", rows.where("key % 100 = 7"))
+    assert passed.count() + others.count() == 100_000
     assert passed.columns == ["key"] and passed.where("key % 100 = 7").count() == 1000 and passed.count() < 1200
