@@ -15,7 +15,7 @@ HERE = Path(__file__).parent
 def load(name: str) -> str:
     """The SQL of one query; `{other}` in it stands for the SQL of another."""
     text = (HERE / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{(\w+)\}", lambda m: load(m[1]).strip().rstrip(";"), text)
+    return re.sub(r"\{([a-z_]+)\}", lambda m: load(m[1]).strip().rstrip(";"), text)
 
 
 def all_queries() -> dict[str, str]:
