@@ -46,7 +46,8 @@ def _passages(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     gap = words * 3 // 4
     prints = texts.select("text_hash", "first", F.posexplode("prints").alias("nth", "run"))
     shared = prints.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    suspects = prints.join(shared, "run").groupBy("text_hash", "first").agg(F.sort_array(F.collect_list("nth")).alias("nths"))
+    shared = settle(shared)
+    suspects = possibly_in(prints, "run", shared.select(F.col("run").alias("key"))).join(shared, "run").groupBy("text_hash", "first").agg(F.sort_array(F.collect_list("nth")).alias("nths"))
     suspects = settle(suspects)
     rows = possibly_in(docs.select("doc_id", "text", F.xxhash64("text").alias("hash_")), "hash_", suspects.select(F.col("text_hash").alias("key")))
     found = rows.join(suspects, (rows.hash_ == suspects.text_hash) & rows.doc_id.eqNullSafe(suspects["first"]["doc_id"]))
@@ -74,8 +75,9 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
         "doc_id", "text_hash", "start + i AS start", "run"
     )
     origin = runs.groupBy("run").agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("o"), F.count("*").alias("n")).where("n > 1")
+    origin = settle(origin)
     elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("text_hash") == F.col("o.text_hash")))
-    copies = runs.join(origin, "run").where(elsewhere | (F.col("start") >= F.col("o.start") + words))
+    copies = possibly_in(runs, "run", origin.select(F.col("run").alias("key"))).join(origin, "run").where(elsewhere | (F.col("start") >= F.col("o.start") + words))
     starts = copies.groupBy("text_hash").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     cuts = starts.selectExpr("text_hash", f"""CAST(arrays_zip(
         filter(starts, (s, i) -> i = 0 OR s > get(starts, i - 1) + {words}),
