@@ -1,10 +1,11 @@
 """Deleting passages that repeat earlier ones, word by word, with Spark's own functions only.
 
 A passage is a run of words. White space and line breaks neither count nor separate, so it may begin and end
-anywhere in a line. Some words are anchors, chosen by the few words before them alone and so close together
-that every passage has one well before its end; the words from there on are a fingerprint. Copies of a passage
-therefore share a fingerprint. Only around shared fingerprints are full passages hashed, one from each word,
-and those that occurred earlier are deleted.
+anywhere in a line. For the search, texts are set anew in lines of equal length, one from each word on, and hashed.
+The lowest line hash within a passage is its fingerprint: copies of a passage have the same one, and neighbouring
+passages mostly share theirs. Where a fingerprint recurs, the match is extended both ways over all passages that
+have it. Stretches of passages that recur as a whole are settled at once, the others passage by passage, and what
+occurred earlier is deleted.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from sanitas.llm.common import SPACE, WORD, possibly_in, read, split_by_filter
 from sanitas.session import settle
 
 PASSAGE_WORDS = 50
-#: Words that end so are anchors. After as many words without one as a passage has besides its fingerprint, every word is.
-ENDS = ".,;:!?"
-#: The words of a text with one space between them.
-WORDS = r"trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
+LINE_WORDS = 12
+#: Hashes of the words of a text.
+WORD_HASHES = r"transform(split(trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' ')), ' '), w -> xxhash64(w))"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -26,41 +26,62 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _over(values: str, width: int, function: str) -> str:
+    """SQL for `function` over each value and the next ones, `width` in all, in few passes over the array.
+
+    The result is as long as the array; the last `width - 1` places cover fewer values.
+    """
+    reach = 1
+    while reach < width:
+        steps = sorted({min(n * reach, width - reach) for n in (1, 2, 3)})
+        others = ", ".join(f"get(part, i + {step})" for step in steps)
+        values = _let("part", values, f"transform(part, (x, i) -> {function}(x, {others}))")
+        reach = min(4 * reach, width)
+    return values
+
+
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """One row per text: `text_hash`, its lowest and highest document id and the hashes at its anchors, in order."""
-    gap = words * 3 // 4
-    anchor = (
-        rf"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{words - gap - 1}}}))"
-        rf"(?:[^ ]++(?<=[{ENDS}])(?: [^ ]++(?<![{ENDS}])){{0,{gap}}}+|[^ ]++)"
-    )
-    spaced = docs.where("text IS NOT NULL").selectExpr("struct(doc_id) AS id", "xxhash64(text) AS text_hash", f"{WORDS} AS words")
-    prints = spaced.selectExpr("id", "text_hash", rf"""if(words RLIKE r'\A(?:[^ ]++ ){{{words - 1}}}[^ ]',
-        transform(regexp_extract_all(words, r'{anchor}', 1), x -> xxhash64(x)), NULL) AS prints""")
-    return prints.groupBy("text_hash").agg(
+    """One row per text: `text_hash`, its lowest and highest document id and `prints`.
+
+    A print is a fingerprint `run` and the first and last word, `start` and `end`, where passages with it begin.
+    """
+    lowest = _over(_over(WORD_HASHES, LINE_WORDS, "xxhash64"), words - LINE_WORDS + 1, "least")
+    changes = f"""filter(transform(lowest, (x, i) -> if(i > size(lowest) - {words} OR x <=> get(lowest, i - 1), NULL,
+        struct(i AS start, x AS run))), p -> p IS NOT NULL)"""
+    prints = _let("lowest", lowest, _let("changes", changes, f"""transform(changes, (p, i) -> struct(
+        p.start AS start, coalesce(get(changes, i + 1).start - 1, size(lowest) - {words}) AS end, p.run AS run))"""))
+    each = docs.where("text IS NOT NULL").selectExpr("struct(doc_id) AS id", "xxhash64(text) AS text_hash", f"{prints} AS prints")
+    return each.groupBy("text_hash").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.any_value("prints").alias("prints")
-    ).where("prints IS NOT NULL")
+    ).where("size(prints) > 0")
 
 
 def _passages(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """`doc_id, text_hash, stretches`: hashes of the passages around shared fingerprints, from each word `start` on."""
-    gap = words * 3 // 4
-    prints = texts.select("text_hash", "first", F.posexplode("prints").alias("nth", "run"))
-    shared = prints.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    shared = settle(shared)
-    suspects = possibly_in(prints, "run", shared.select(F.col("run").alias("key"))).join(shared, "run").groupBy("text_hash", "first").agg(F.sort_array(F.collect_list("nth")).alias("nths"))
-    suspects = settle(suspects)
+    """`doc_id, text_hash, stretches`: hashes of the passages with shared fingerprints, from each word `start` on."""
+    prints = texts.select("text_hash", "first", F.inline("prints"))
+    # A fingerprint that holds for more passages than can contain one line recurs within its stretch.
+    shared = settle(prints.groupBy("run").agg(F.count("*").alias("n"), F.max(F.expr("end - start")).alias("reach")).where(
+        f"n > 1 OR reach > {words - LINE_WORDS}"
+    ).select("run"))
+    suspects = settle(possibly_in(prints, "run", shared.select(F.col("run").alias("key"))).join(shared, "run").groupBy("text_hash", "first").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")
+    ))
     rows = possibly_in(docs.select("doc_id", "text", F.xxhash64("text").alias("hash_")), "hash_", suspects.select(F.col("text_hash").alias("key")))
     found = rows.join(suspects, (rows.hash_ == suspects.text_hash) & rows.doc_id.eqNullSafe(suspects["first"]["doc_id"]))
-    at_ends = f"filter(transform(words, (x, i) -> if(contains('{ENDS}', right(x, 1)), i, NULL)), i -> i IS NOT NULL)"
-    anchors = _let("marks", f"concat(array({-gap - 1}), {at_ends}, array(size(words)))", f"""flatten(transform(marks, (m, j) -> concat(
-        if(m >= 0 AND m < size(words), array(m), array()),
-        if(get(marks, j + 1) > m + {gap + 1}, sequence(m + {gap + 1}, get(marks, j + 1) - 1), array()))))""")
-    # A passage belongs to the first shared anchor at or after its start.
-    ranges = _let("at", _let("anchors", anchors, "transform(nths, n -> anchors[n])"), f"""transform(at, (a, i) -> struct(
-        greatest(a - {gap}, coalesce(get(at, i - 1) + 1, 0), 0) AS start, least(a, size(words) - {words}) AS end))""")
-    stretches = _let("hashes", "transform(words, x -> xxhash64(x))", f"""transform(filter({ranges}, r -> r.start <= r.end), r -> struct(
-        r.start AS start, transform(sequence(r.start, r.end), s -> xxhash64(slice(hashes, s + 1, {words}))) AS runs))""")
-    return found.selectExpr("doc_id", "text_hash", _let("words", f"split({WORDS}, ' ')", stretches) + " AS stretches")
+    stretches = _let("runs", _over(WORD_HASHES, words, "xxhash64"), """transform(ranges, r -> struct(
+        r.start AS start, slice(runs, r.start + 1, r.end - r.start + 1) AS runs))""")
+    return found.selectExpr("doc_id", "text_hash", f"{stretches} AS stretches")
+
+
+def _copies(rows: DataFrame, words: int) -> DataFrame:
+    """Those of the `rows` (doc_id, text_hash, start, run, any others) whose `run` occurred earlier."""
+    origin = settle(rows.groupBy("run").agg(
+        F.min(F.struct("doc_id", "text_hash", "start")).alias("o"), F.count("*").alias("n")
+    ).where("n > 1").select("run", "o"))
+    elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("text_hash") == F.col("o.text_hash")))
+    return possibly_in(rows, "run", origin.select(F.col("run").alias("key"))).join(origin, "run").where(
+        elsewhere | (F.col("start") >= F.col("o.start") + words)
+    ).drop("o")
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
@@ -69,19 +90,24 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     Earlier means a lower document id (null lowest), then text hash, then an earlier place in the same text
     that does not overlap. `first` is the first document with the text; in others with it, all is repeated.
     """
+    if words < LINE_WORDS:
+        raise ValueError(f"a passage needs at least {LINE_WORDS} words")
     texts = settle(_fingerprints(docs, words))
-    stretches = settle(_passages(docs, texts, words)).select("doc_id", "text_hash", F.explode("stretches").alias("x"))
-    runs = stretches.select("doc_id", "text_hash", "x.start", F.posexplode("x.runs").alias("i", "run")).selectExpr(
-        "doc_id", "text_hash", "start + i AS start", "run"
-    )
-    origin = runs.groupBy("run").agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("o"), F.count("*").alias("n")).where("n > 1")
-    origin = settle(origin)
-    elsewhere = ~(F.col("doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("text_hash") == F.col("o.text_hash")))
-    copies = possibly_in(runs, "run", origin.select(F.col("run").alias("key"))).join(origin, "run").where(elsewhere | (F.col("start") >= F.col("o.start") + words))
-    starts = copies.groupBy("text_hash").agg(F.array_sort(F.collect_set("start")).alias("starts"))
-    cuts = starts.selectExpr("text_hash", f"""CAST(arrays_zip(
-        filter(starts, (s, i) -> i = 0 OR s > get(starts, i - 1) + {words}),
-        transform(filter(starts, (s, i) -> i = size(starts) - 1 OR get(starts, i + 1) > s + {words}), s -> s + {words - 1})
+    passages = settle(_passages(docs, texts, words))
+    stretches = passages.select("doc_id", "text_hash", F.inline("stretches"))
+    whole = settle(_copies(stretches.selectExpr(
+        "doc_id", "text_hash", "start", "xxhash64(runs) AS run", "start + size(runs) - 1 AS end"
+    ), words).select("text_hash", "start", "end"))
+    # The first occurrence of a passage is never in a stretch that is itself a copy, so those can be left out.
+    done = whole.groupBy("text_hash").agg(F.collect_set("start").alias("done"))
+    single = passages.join(done, "text_hash", "left").selectExpr(
+        "doc_id", "text_hash", "inline(if(done IS NULL, stretches, filter(stretches, s -> NOT array_contains(done, s.start))))"
+    ).select("doc_id", "text_hash", "start", F.posexplode("runs").alias("i", "run")).selectExpr("doc_id", "text_hash", "start + i AS start", "run")
+    copies = whole.union(_copies(single, words).selectExpr("text_hash", "start", "start AS end"))
+    found = copies.groupBy("text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
+    cuts = found.selectExpr("text_hash", f"""CAST(arrays_zip(
+        transform(filter(found, (s, i) -> i = 0 OR s.start > get(found, i - 1).end + {words}), s -> s.start),
+        transform(filter(found, (s, i) -> i = size(found) - 1 OR get(found, i + 1).start > s.end + {words}), s -> s.end + {words - 1})
     ) AS array<struct<first: int, last: int>>) AS cuts""")
     return texts.join(cuts, "text_hash", "left").where("cuts IS NOT NULL OR first != last").select("text_hash", "first", "cuts")
 

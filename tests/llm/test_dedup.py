@@ -138,6 +138,12 @@ def test_repeated_passages_match_the_definition(spark):
     assert all(after[i] == t for i, t in texts.items() if t is None or len(kept[i]) == len(words_of(t)))
 
 
+def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
+    rows = [(1, " ".join(f"w{i % 10}" for i in range(150))), (2, "same " * 120), (3, "same " * 99)]
+    found = {r.doc_id: words_of(r.text) for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == without_repeats(dict(rows)) and [len(found[i]) for i in (1, 2, 3)] == [50, 50, 0]
+
+
 def test_a_passage_may_begin_and_end_within_a_line(spark):
     passage = " ".join(f"w{i}" for i in range(54))
     rows = [(1, f"One begins {passage} one end."), (2, f"Title\nOther start {passage.replace(' w30', chr(10) + 'w30')} other end.\nRest")]
