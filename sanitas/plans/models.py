@@ -53,14 +53,19 @@ def ols_from_moments(df: DataFrame, target: str, features: tuple[str, ...]) -> D
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint")
 
 
-def cost_coverage_regression_df(wh: Warehouse) -> DataFrame:
-    """Spend per inhabitant of each cell on sewage, water, income and development index."""
+def regression_cells(wh: Warehouse) -> DataFrame:
+    """`id_municipio`, the regressors and the spend per inhabitant of each cell that has them all."""
     cells = coverage_cells(wh)
-    complete = cells.where(" AND ".join(f"{c} IS NOT NULL" for c in REGRESSORS)).select(
+    return cells.where(" AND ".join(f"{c} IS NOT NULL" for c in REGRESSORS)).select(
+        "id_municipio",
         *[F.col(c).cast("double").alias(c) for c in REGRESSORS],
         (F.col("spend").cast("double") / F.col("nu_populacao").cast("double")).alias("spend_per_capita"),
     )
-    return ols_from_moments(complete, "spend_per_capita", REGRESSORS)
+
+
+def cost_coverage_regression_df(wh: Warehouse) -> DataFrame:
+    """Spend per inhabitant of each cell on sewage, water, income and development index."""
+    return ols_from_moments(regression_cells(wh), "spend_per_capita", REGRESSORS)
 
 
 def risk_features(wh: Warehouse) -> DataFrame:

@@ -36,16 +36,21 @@ def waterborne_cost_low_sanitation_df(wh: Warehouse, below: float = LOW_BELOW) -
     )
 
 
-def pediatric_stay_correlation_df(wh: Warehouse, max_age: int = 12) -> DataFrame:
-    """Pearson r over cells (municipality, snapshot) between mean stay at ages 0..max_age and 100 - coverage."""
+def pediatric_cells(wh: Warehouse, max_age: int = 12) -> DataFrame:
+    """Mean `stay` at ages 0..max_age and `lack` of coverage (100 - coverage) per municipality and snapshot."""
     children = wh.dim_paciente.where(F.col("nu_idade_anos").between(0, max_age)).select("id_paciente")
     adm = wh.fato_internacoes.where(F.col("nu_dias_permanencia").isNotNull()).join(children, "id_paciente", "left_semi")
     adm = _with_coverage(adm, wh).where(F.col("nu_perc_esgoto_tratado").isNotNull())
-    cells = adm.groupBy("id_municipio", "id_indicador").agg(
+    return adm.groupBy("id_municipio", "id_indicador").agg(
         F.avg(F.col("nu_dias_permanencia").cast("double")).alias("stay"),
         F.first("nu_perc_esgoto_tratado").alias("coverage"),
         F.count(F.lit(1)).alias("n"),
     ).withColumn("lack", 100 - F.col("coverage").cast("double"))
+
+
+def pediatric_stay_correlation_df(wh: Warehouse, max_age: int = 12) -> DataFrame:
+    """Pearson r over cells (municipality, snapshot) between mean stay at ages 0..max_age and 100 - coverage."""
+    cells = pediatric_cells(wh, max_age)
     r = F.try_divide(
         F.covar_samp("stay", "lack"), F.stddev_samp("stay") * F.stddev_samp("lack")
     )
@@ -84,20 +89,25 @@ def top_infectious_spend_df(wh: Warehouse, k: int = 10, rank_by: str = "ratio")
     return base.orderBy(order.desc(), F.col("id_municipio").asc()).limit(k)
 
 
-def chronic_mortality_ratio_df(wh: Warehouse, below: float = LOW_BELOW, above: float = SERVED_ABOVE) -> DataFrame:
-    """Death rate of chronic admissions by coverage cohort, and its ratio to the well-served rate.
-
-    The three cohort rows are aggregated once; the well-served rate reaches the other rows through a
-    window over those three rows, so the admissions are read once.
-    """
+def chronic_admissions(wh: Warehouse, below: float = LOW_BELOW, above: float = SERVED_ABOVE) -> DataFrame:
+    """Chronic admissions with known coverage and its `cohort`: 'low', 'mid' or 'served'."""
     adm = join_disease_hierarchy(
         wh.fato_internacoes.select("id_cid10_categoria", "id_municipio", "id_tempo_internacao", "fl_obito"),
         wh.dim_cid10_categoria, wh.dim_cid10_grupo,
     ).where(F.col("fl_doenca_cronica"))
     adm = _with_coverage(adm, wh, ("nu_perc_esgoto_tratado",)).where(F.col("nu_perc_esgoto_tratado").isNotNull())
     cov = F.col("nu_perc_esgoto_tratado")
+    return adm.withColumn("cohort", F.when(cov < below, "low").when(cov > above, "served").otherwise("mid"))
+
+
+def chronic_mortality_ratio_df(wh: Warehouse, below: float = LOW_BELOW, above: float = SERVED_ABOVE) -> DataFrame:
+    """Death rate of chronic admissions by coverage cohort, and its ratio to the well-served rate.
+
+    The three cohort rows are aggregated once; the well-served rate reaches the other rows through a
+    window over those three rows, so the admissions are read once.
+    """
     cohorts = (
-        adm.withColumn("cohort", F.when(cov < below, "low").when(cov > above, "served").otherwise("mid"))
+        chronic_admissions(wh, below, above)
         .groupBy("cohort")
         .agg(F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("fl_obito")).alias("deaths"))
         .withColumn("death_rate", F.col("deaths") / F.col("admissions"))
