@@ -79,13 +79,14 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], ro
     """Fit on at most about `rows` labelled documents, chosen by a hash of their id.
 
     `categories` names each category, in chain order, with the SQL condition on `labels` that makes a
-    document a positive. The last one is to be decided: its threshold gives the best F1 on held-out
-    predictions. None if no document is labelled or the labels of the last category are all alike.
+    document a positive; of several labels for a document, one is enough. The last one is to be decided: its
+    threshold gives the best F1 on held-out predictions. None if no document is labelled or the labels of the
+    last category are all alike.
     """
     names = list(categories)
     flags = labels.where("doc_id IS NOT NULL").selectExpr(
         "doc_id", *[f"CAST(coalesce({sql}, false) AS int) AS {name}" for name, sql in categories.items()]
-    ).dropDuplicates(["doc_id"])
+    ).groupBy("doc_id").agg(*[F.max(name).alias(name) for name in names])
     share = rows / max(1, flags.count())
     chosen = flags.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.selectExpr("doc_id", f"{WORDS} AS words")

@@ -162,6 +162,9 @@ def test_toxic_documents_are_found_among_held_out_ones(spark):
     marks = spark.createDataFrame([*labels, (None, 1, 1), (77777, None, None)], "doc_id long, quality int, toxic int")
     chain = toxicity.fit_chain(docs, marks, toxicity.CATEGORIES)
     assert min(chain.held_out.values()) > 0.97
+    contradicted = spark.createDataFrame([(i, 1, 0) for i, _, toxic in labels if toxic], marks.schema)
+    for both in (marks.union(contradicted), contradicted.union(marks)):
+        assert toxicity.fit_chain(docs, both, toxicity.CATEGORIES).held_out == chain.held_out
     kept = {r.doc_id for r in toxicity.drop_toxic(docs, marks).collect()}
     unseen = range(1000, 1500)
     assert sum((i in kept) != (i % 7 > 0) for i in unseen) <= 5 and {5000, None} <= kept
