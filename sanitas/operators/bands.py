@@ -101,9 +101,11 @@ def range_segments(ranges: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -
     Every bound becomes a point; between consecutive points lies an open segment. A point segment
     [p, p] is held by the ranges with lo <= p <= hi, an open segment (p, q) by those with lo <= p and
     q <= hi; the greatest lower bound wins, then the lowest id, exactly as `classify_codes` decides per
-    code. Returns (seg_lo, seg_lo_incl, seg_hi, seg_hi_incl, id_col, *keep) for segments with a
-    winner. The segments are disjoint, so joining codes to them by range gives at most one row per
-    code; this lets a stream classify codes with a plain stream-static join.
+    code. Returns (seg_first, seg_lo, seg_lo_incl, seg_hi, seg_hi_incl, id_col, *keep) for segments
+    with a winner, one row for each first character that codes in the segment can have. The segments
+    are disjoint, so joining codes to them by `in_segment` gives at most one row per code; this lets a
+    stream classify codes with a plain stream-static join, in which a code meets only the few segments
+    of its first character.
     """
     points = ranges.selectExpr("co_cid_inicio AS p").union(ranges.selectExpr("co_cid_fim AS p")).distinct()
     nxt = Window.orderBy("p")
@@ -118,12 +120,15 @@ def range_segments(ranges: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -
         all_segs.join(r, covers, "inner")
         .groupBy("seg_lo", "seg_lo_incl", "seg_hi", "seg_hi_incl")
         .agg(best.alias("_w"))
-        .selectExpr("seg_lo", "seg_lo_incl", "seg_hi", "seg_hi_incl", f"-_w.neg_id AS {id_col}", *[f"_w.{c} AS {c}" for c in keep])
+        .selectExpr(
+            "explode(sequence(ascii(seg_lo), ascii(seg_hi))) AS seg_first", "seg_lo", "seg_lo_incl", "seg_hi", "seg_hi_incl",
+            f"-_w.neg_id AS {id_col}", *[f"_w.{c} AS {c}" for c in keep],
+        )
     )
 
 
 def in_segment(code: str) -> Column:
     """Whether `code` lies in the segment of the same row (see `range_segments`)."""
     return F.expr(
-        f"({code} > seg_lo OR (seg_lo_incl AND {code} = seg_lo)) AND ({code} < seg_hi OR (seg_hi_incl AND {code} = seg_hi))"
+        f"ascii({code}) = seg_first AND ({code} > seg_lo OR (seg_lo_incl AND {code} = seg_lo)) AND ({code} < seg_hi OR (seg_hi_incl AND {code} = seg_hi))"
     )

@@ -22,6 +22,7 @@ from sanitas.plans.loading import (
     register_lines,
 )
 from sanitas.schema import EXTRATO_INTERNACOES, spec
+from sanitas.session import settle
 from sanitas.sources import sinks
 from sanitas.sources.extract import ingest_admissions, resolve_municipality
 from sanitas.sources.warehouse import Warehouse
@@ -146,16 +147,18 @@ def start_waterborne_alerts(
     """Count waterborne lines per (municipality, week) in the state store; alert at `threshold`.
 
     Lines are classified with a stream-static join against the disease groups cut into disjoint
-    winning segments (so each line meets at most one segment), and municipalities are resolved with a
-    stream-static join on the official codes. Running counts live in the checkpoint's state store;
+    winning segments (so each line belongs to at most one segment). The segments are made once, before the
+    stream starts, and broadcast; only waterborne lines go on to the stream-static join that resolves their
+    municipality by the official codes. Running counts live in the checkpoint's state store;
     each trigger writes the weeks whose count reached the threshold into its own batch folder.
     """
     wh = Warehouse(spark, root)
-    segments = range_segments(wh.dim_cid10_grupo, "id_grupo", ("fl_veiculacao_hidrica",)).where("fl_veiculacao_hidrica")
-    lines = resolve_municipality(source, "municipality_code", wh.dim_municipio).select(
-        "id_municipio", disease_code3("disease_code").alias("code3"), compact_date("admission_date").alias("dt")
-    )
-    water = lines.join(segments, in_segment("code3"), "inner").where("id_municipio IS NOT NULL AND dt IS NOT NULL")
+    segments = settle(range_segments(wh.dim_cid10_grupo, "id_grupo", ("fl_veiculacao_hidrica",)).where("fl_veiculacao_hidrica"))
+    lines = source.select(
+        "municipality_code", disease_code3("disease_code").alias("code3"), compact_date("admission_date").alias("dt")
+    ).where("dt IS NOT NULL")
+    waterborne = lines.join(F.broadcast(segments), in_segment("code3")).select("municipality_code", "dt")
+    water = resolve_municipality(waterborne, "municipality_code", wh.dim_municipio).where("id_municipio IS NOT NULL")
     counts = water.groupBy("id_municipio", F.date_trunc("week", "dt").cast("date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("cases")
     )

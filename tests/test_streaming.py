@@ -9,8 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sanitas.operators.bands import classify_codes, in_segment, range_segments
 from sanitas.plans import loading
 from sanitas.schema import EXTRATO_INTERNACOES
+from sanitas.session import settle
 from sanitas.sources.warehouse import table_path
 from sanitas.streaming import extract_stream as xs
 
@@ -118,3 +120,15 @@ def test_rejection_counts_and_alerts_survive_a_replay(spark, sf0001, extract_par
     raised = spark.read.parquet(f"{alerts}/alerts/batch=*").select("id_municipio", "week_start").distinct()
     assert sorted(final.select("id_municipio", "week_start").collect()) == sorted(raised.collect())
     assert final.count() > 0
+
+
+def test_codes_find_their_range_by_an_equality_join(spark):
+    ranges = spark.createDataFrame(
+        [(1, "A00", "B99"), (2, "A10", "A19"), (3, "A15", "C05"), (4, "D", "D9Z"), (5, "D00", "D00"), (6, "Y50", "É10")],
+        "id long, co_cid_inicio string, co_cid_fim string",
+    )
+    codes = spark.createDataFrame([(f"{first}{n:02d}",) for first in "ABCDEYZÉ" for n in range(0, 100, 5)] + [("D",), ("B",), (None,)], "code string")
+    found = codes.join(F.broadcast(settle(range_segments(ranges, "id"))), in_segment("code")).select("code", "id")
+    assert sorted(found.collect()) == sorted(classify_codes(codes, "code", ranges, "id", "id").collect())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
