@@ -18,7 +18,7 @@ from sanitas.session import settle
 PASSAGE_WORDS = 50
 LINE_WORDS = 12
 #: Hashes of the words of a text.
-WORD_HASHES = r"transform(split(trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' ')), ' '), w -> xxhash64(w))"
+WORD_HASHES = rf"transform(split(trim(BOTH ' \t\n\r\u000b\u000c' FROM text), r'{SPACE}'), w -> xxhash64(w))"
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -158,3 +158,12 @@ def test_a_passage_shared_by_two_documents_stays_in_the_first(spark):
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs).collect()}
     assert found == {2: f"intro\n{passage}", 5: "own start\n\nown end", 9: "", None: None, 11: "rest", 12: ""}
     assert line_dedup.drop_repeated_passages(no_documents(spark)).count() == 0
+
+
+def test_white_space_of_any_kind_neither_counts_nor_separates_passages(spark):
+    words = [f"w{i}" for i in range(60)]
+    spaces = [" ", "\t", "\n", "\v", "\f", "\r", "  ", "\r\n"]
+    spaced = "".join(spaces[i % len(spaces)] + w for i, w in enumerate(words, 1))
+    rows = [(1, " ".join(words)), (2, f"\v\f own{spaced} rest\r\v")]
+    found = {r.doc_id: words_of(r.text) for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: words, 2: ["own", "rest"]}
