@@ -37,6 +37,8 @@ PACKED = 15
 BLOCK_BYTES = 1 << 20
 #: Members of a cell up to which those of different groups meet directly.
 ROOMY_CELL = 16
+#: Times that the way from a document to the centre of its group gets twice as long, before those left apart meet.
+DOUBLINGS = 2
 SIMILAR_PERCENT = 80
 
 _pick = np.random.default_rng(42)
@@ -186,10 +188,13 @@ def _links(texts: _Texts, cells: DataFrame, percent: int) -> DataFrame:
     )
     links = texts.confirmed(near.select("a", "b"), percent)
 
-    # Documents with the same label are known to be connected; those with different ones may be.
-    labels = links.join(company.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
+    # Documents with the same label are known to be connected; those with different ones may be. Links lead from each
+    # document to a more central one, and on from there: members of a large group end at the same few documents.
+    labels = settle(links.join(company.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
         F.max(F.struct("company", "a")).alias("hub")
-    ).selectExpr("node", "hub.a AS label")
+    ).selectExpr("node", "hub.a AS label"))
+    for _ in range(DOUBLINGS):
+        labels = settle(labels.join(labels.toDF("label", "further"), "label", "left").selectExpr("node", "coalesce(further, label) AS label"))
     labelled = grid.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = labelled.groupBy("cell").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select("cell")
     left = settle(labelled.join(mixed, "cell").join(packed, "node").select("cell", "members", "node", "label", "packed"))

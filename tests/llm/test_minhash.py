@@ -73,3 +73,19 @@ def test_the_filter_lets_all_wanted_keys_pass(spark):
     passed, others = split_by_filter(rows, "key", rows.where("key % 100 = 7"))
     assert passed.count() + others.count() == 100_000
     assert passed.columns == ["key"] and passed.where("key % 100 = 7").count() == 1000 and passed.count() < 1200
+
+
+def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    """Once links to central copies are known, copies that are linked through others count as one group."""
+    pick, compared = random.Random(8), []
+    word = lambda: "".join(pick.choices("abcdefgh", k=6))
+    texts = [[word() for _ in range(120)]]
+    for _ in range(500):
+        copy = list(pick.choice(texts))
+        for _ in range(3):
+            copy[pick.randrange(120)] = word()
+        texts.append(copy)
+    confirmed = minhash._Texts.confirmed
+    monkeypatch.setattr(minhash._Texts, "confirmed", lambda self, pairs, percent: compared.append(pairs.count()) or confirmed(self, pairs, percent))
+    check(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert len(compared) == 2 and compared[1] < len(texts)
