@@ -7,12 +7,13 @@ leave it, plus the pieces that end with it, so its count follows from theirs, on
 with a single way on or back has nothing of its own to tell: it lies on an unbranched path and is left out in
 favour of the longer phrase.
 
-Words and neighbouring pairs of words that are rarer than the phrases looked for can't be in one, so edges end
+Words and stretches of two or three words that are rarer than the phrases looked for can't be in one, so edges end
 there as at a punctuation mark. Which ones these are, filters of fixed size tell each task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,7 +28,11 @@ from sanitas.session import settle
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Phrases that a task writes out at once.
+BLOCK_PHRASES = 1 << 16
+#: Stretches of up to so many words are counted before the edges, to leave out the rare ones.
+FILTERED = 3
 NO_LANGUAGE = "und"
 #: 1000 a n / (l r), rounded down; as decimals, as the products may pass 64 bits.
 SCORE = "CAST(1000 * a AS decimal(19,0)) * CAST(n AS decimal(19,0)) div (CAST(l AS decimal(19,0)) * CAST(r AS decimal(19,0)))"
@@ -56,26 +61,35 @@ def _is_in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
 
 
-def _pairs(kept: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each token and the next are kept words of one text, and the hash of both."""
-    both = np.append(kept[:-1] & kept[1:] & (text[:-1] == text[1:]), False)[: len(kept)]
-    return both, (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -1)
+def _frequent_stretches(
+    is_word: np.ndarray, text: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Where frequent stretches of 1, 2, ... words begin, a mask for each filter.
+
+    Also where one more word may give a frequent stretch, and the hashes of these.
+    """
+    begins, found, key = [], is_word, hashes
+    for size, frequent in enumerate(filters, 1):
+        begins.append(found & _is_in(frequent, key))
+        found = np.append(begins[-1][:-1] & begins[-1][1:] & (text[:-1] == text[1:]), False)[: len(key)]
+        key = (key ^ (key >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -size)
+    return begins, found, key
 
 
-def _count(batch: pa.RecordBatch, frequent: np.ndarray | None = None) -> pa.RecordBatch:
-    """How often each word, by its hash, occurs in a batch, or, given the frequent words, each pair of them.
+def _count(batch: pa.RecordBatch, filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each stretch of words, by its hash, occurs in a batch; it has one word more than there are filters.
 
-    With a null hash, how many words or pairs each language has.
+    With a null hash, how many of them each language has.
     """
-    _, counted, text, hashes, languages = _tokens(batch)
-    if frequent is not None:
-        counted, hashes = _pairs(counted & _is_in(frequent, hashes), text, hashes)
+    _, is_word, text, hashes, languages = _tokens(batch)
+    _, counted, hashes = _frequent_stretches(is_word, text, hashes, filters)
     key, first, count = np.unique(hashes[counted], return_index=True, return_counts=True)
-    names = np.array(languages, object)
-    total = np.bincount(text[counted], minlength=len(languages))
-    return pa.RecordBatch.from_arrays([
-        pa.array([*names[text[counted][first]], *names], pa.string()),
-        pa.array([*key.view(np.int64).tolist(), *[None] * len(names)], pa.int64()), pa.array(np.append(count, total)),
+    names, text = np.array(languages, object), text[counted]
+    total = np.bincount(text, minlength=len(languages))
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.append(names[text[first]], names), pa.string()),
+        pa.array(np.append(key.view(np.int64), np.zeros(len(names), np.int64)), mask=np.arange(len(key) + len(names)) >= len(key)),
+        pa.array(np.append(count, total)),
     ], ["lang", "key", "n"])
 
 
@@ -83,32 +97,34 @@ def _dense(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1].astype(np.int64)
 
 
-def _count_edges(batch: pa.RecordBatch, frequent: np.ndarray, frequent_pairs: np.ndarray) -> pa.RecordBatch:
-    """The stretches of up to `LONGEST` words, all pairs frequent, that begin at frequent words, with their counts in the batch."""
+def _count_edges(batch: pa.RecordBatch, filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The stretches of up to `LONGEST` words, without rare parts, that begin at frequent words, with their counts in the batch."""
     tokens, is_word, text, hashes, languages = _tokens(batch)
-    kept = is_word & _is_in(frequent, hashes)
-    both, pair = _pairs(kept, text, hashes)
-    both &= _is_in(frequent_pairs, pair)
-    code = np.where(kept, tokens.indices.to_numpy().astype(np.int64) + 1, 0)
-    start = np.flatnonzero(kept)
+    begins, _, _ = _frequent_stretches(is_word, text, hashes, filters)
+    del is_word, hashes
+    code = np.where(begins[0], tokens.indices.to_numpy().astype(np.int64) + 1, 0)
+    start = np.flatnonzero(begins[0])
     size = len(tokens.dictionary) + 1
     names = {name: k for k, name in enumerate(dict.fromkeys(languages))}
     language = np.array([names[x] for x in languages], np.int64)[text]
     key, length, going = _dense(language[start] * size + code[start]), np.ones(len(start), np.int64), np.ones(len(start), bool)
     for step in range(1, LONGEST):
-        at = np.minimum(start + step, len(code) - 1)
-        going &= both[at - 1] & (start + step < len(code))
+        back = min(step, len(filters) - 1)
+        going &= begins[back][np.minimum(start + step - back, len(code) - 1)]
         length += going
-        key = _dense(key * size + np.where(going, code[at], 0))
+        key = _dense(key * size + np.where(going, code[np.minimum(start + step, len(code) - 1)], 0))
     _, first, count = np.unique(key, return_index=True, return_counts=True)
-    begin, n = start[first], length[first]
-    ends = np.append(0, np.cumsum(n))
-    places = np.arange(ends[-1]) - np.repeat(ends[:-1], n) + np.repeat(begin, n)
-    words = tokens.dictionary.take(tokens.indices.take(pa.array(places)))
-    phrases = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), words), " ")
-    return pa.RecordBatch.from_arrays([
-        pa.array(list(names), pa.string()).take(pa.array(language[begin])), phrases, pa.array(n.astype(np.int32)), pa.array(count),
-    ], ["lang", "phrase", "words", "n"])
+    begin, length = start[first], length[first]
+    del key, going, start, code, text, begins
+    for k in range(0, len(begin), BLOCK_PHRASES):
+        at, n = begin[k : k + BLOCK_PHRASES], length[k : k + BLOCK_PHRASES]
+        ends = np.append(0, np.cumsum(n))
+        places = np.arange(ends[-1]) - np.repeat(ends[:-1], n) + np.repeat(at, n)
+        words = tokens.dictionary.take(tokens.indices.take(pa.array(places)))
+        phrases = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), words), " ")
+        yield pa.RecordBatch.from_arrays([
+            pa.array(list(names), pa.string()).take(pa.array(language[at])), phrases, pa.array(n.astype(np.int32)), pa.array(count[k : k + BLOCK_PHRASES]),
+        ], ["lang", "phrase", "words", "n"])
 
 
 def _frequent(counts: DataFrame, min_count: int) -> np.ndarray:
@@ -126,27 +142,29 @@ def _frequent(counts: DataFrame, min_count: int) -> np.ndarray:
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """`lang, phrase, words, f` for all phrases of up to 5 words that occur `min_count` times, and `lang, n`, all words."""
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    blocks = lambda work: lambda batches: (work(block) for batch in batches for block in text_blocks(batch, BLOCK_BYTES))
-    context = docs.sparkSession.sparkContext
-
-    def counts(work) -> DataFrame:
-        found = texts.mapInArrow(blocks(work), "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-        return settle(found.where(f"key IS NULL OR n >= {min_count}"))
-
-    words = counts(_count)
-    frequent = context.broadcast(_frequent(words, min_count))
-    pairs = context.broadcast(_frequent(counts(lambda block: _count(block, frequent.value)), min_count))
-    edges = settle(texts.mapInArrow(
-        blocks(lambda block: _count_edges(block, frequent.value, pairs.value)), "lang string, phrase string, words int, n long"
-    ).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+    context, filters = docs.sparkSession.sparkContext, []
+
+    def found(work, schema: str) -> DataFrame:
+        known = list(filters)
+        return texts.mapInArrow(lambda batches: (
+            out for batch in batches for block in text_blocks(batch, BLOCK_BYTES) for out in work(block, [f.value for f in known])
+        ), schema)
+
+    for size in range(1, FILTERED + 1):
+        counts = settle(found(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).where(
+            f"key IS NULL OR n >= {min_count}"
+        ))
+        words = counts if size == 1 else words
+        filters.append(context.broadcast(_frequent(counts, min_count)))
+    edges = settle(found(_count_edges, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
     levels = [edges.where(f"words = {LONGEST}").select("lang", "phrase", "n")]
     for size in range(LONGEST - 1, 0, -1):
         flow = levels[-1].select("lang", F.substring_index("phrase", " ", size).alias("phrase"), "n")
         ends = edges.where(f"words = {size}").select("lang", "phrase", "n")
         levels.append(flow.union(ends).groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
-    found = reduce(DataFrame.union, (level.where(f"n >= {min_count}").selectExpr(
+    frequent = reduce(DataFrame.union, (level.where(f"n >= {min_count}").selectExpr(
         "lang", "phrase", f"{LONGEST - k} AS words", "n AS f") for k, level in enumerate(levels)))
-    return settle(found), words.where("key IS NULL").select("lang", "n")
+    return settle(frequent), words.where("key IS NULL").select("lang", "n")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:

@@ -6,7 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from sanitas.llm.collocations import SCORE, collocations
+import numpy as np
+import pyarrow as pa
+
+from sanitas.llm.collocations import BLOCK_PHRASES, FILTERED, SCORE, _count_edges, collocations
+from sanitas.llm.common import FILTER_BITS
 from tests.llm.rows import documents, no_documents
 
 
@@ -61,3 +65,11 @@ def test_scores_whose_products_pass_64_bits_are_exact(spark):
     a, n, l, r = 7 * 10**11 + 1, 9 * 10**14 + 7, 8 * 10**11 + 3, 10**12 + 9
     row = spark.createDataFrame([(a, n, l, r)], "a long, n long, l long, r long").selectExpr(SCORE).first()
     assert row[0] == 1000 * a * n // (l * r)
+
+
+def test_phrases_leave_a_task_in_small_batches():
+    """However many different phrases a block of texts has, few of them are in memory as text at once."""
+    count = 3 * BLOCK_PHRASES
+    block = pa.RecordBatch.from_pydict({"text": [" ".join(str(i) for i in range(count))], "lang": ["en"]})
+    batches = list(_count_edges(block, [np.full(FILTER_BITS // 8, 255, np.uint8)] * FILTERED))
+    assert sum(b.num_rows for b in batches) == count and max(b.num_rows for b in batches) <= BLOCK_PHRASES
