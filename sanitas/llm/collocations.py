@@ -31,6 +31,10 @@ TOP = 2000
 BLOCK_BYTES = 8 << 20
 #: Phrases that a task writes out at once.
 BLOCK_PHRASES = 1 << 16
+#: A task holds back so many bytes of phrases and their counts, to add up those of the same phrase.
+MERGED_BYTES = 64 << 20
+#: Hashes of stretches are dealt into so many parts, and 32 more bits of each tell them apart there.
+PARTS = 2048
 #: Stretches of up to so many words are counted before the edges, to leave out the rare ones.
 FILTERED = 3
 NO_LANGUAGE = "und"
@@ -79,18 +83,21 @@ def _frequent_stretches(
 def _count(batch: pa.RecordBatch, filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """How often each stretch of words, by its hash, occurs in a batch; it has one word more than there are filters.
 
-    With a null hash, how many of them each language has.
+    Each row holds all stretches of one `part` of the hashes, as `keys` and `counts`. Rows with a language hold the
+    number of its stretches instead.
     """
     _, is_word, text, hashes, languages = _tokens(batch)
     _, counted, hashes = _frequent_stretches(is_word, text, hashes, filters)
-    key, first, count = np.unique(hashes[counted], return_index=True, return_counts=True)
-    names, text = np.array(languages, object), text[counted]
-    total = np.bincount(text, minlength=len(languages))
+    keys, counts = np.unique(hashes[counted] % np.uint64(PARTS << 32), return_counts=True)
+    parts, first = np.unique((keys >> np.uint64(32)).astype(np.int32), return_index=True)
+    names, language = np.unique(np.array(languages, object), return_inverse=True)
+    total = np.bincount(language[text[counted]], minlength=len(names))
+    ends = pa.array(np.concatenate([first, len(keys) + np.arange(len(names) + 1)]).astype(np.int32))
+    keys = np.append(keys.astype(np.uint32).view(np.int32), np.zeros(len(names), np.int32))
     yield pa.RecordBatch.from_arrays([
-        pa.array(np.append(names[text[first]], names), pa.string()),
-        pa.array(np.append(key.view(np.int64), np.zeros(len(names), np.int64)), mask=np.arange(len(key) + len(names)) >= len(key)),
-        pa.array(np.append(count, total)),
-    ], ["lang", "key", "n"])
+        pa.array([None] * len(parts) + list(names), pa.string()), pa.array(np.append(parts, np.zeros(len(names), np.int32))),
+        pa.ListArray.from_arrays(ends, pa.array(keys)), pa.ListArray.from_arrays(ends, pa.array(np.append(counts, total).astype(np.int32))),
+    ], ["lang", "part", "keys", "counts"])
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
@@ -127,10 +134,28 @@ def _count_edges(batch: pa.RecordBatch, filters: list[np.ndarray]) -> Iterator[p
         ], ["lang", "phrase", "words", "n"])
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts, with those of equal phrases added up as far as `MERGED_BYTES` reach."""
+
+    def add_up() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(waiting).group_by(["lang", "phrase", "words"], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns(["lang", "phrase", "words", "n"]).to_batches(BLOCK_PHRASES)
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= MERGED_BYTES:
+            yield from add_up()
+            waiting, size = [], 0
+    if waiting:
+        yield from add_up()
+
+
 def _frequent(counts: DataFrame, min_count: int) -> np.ndarray:
     """A bitmap of 8 MB, whatever their number, in which all frequent keys are set."""
     bit = f"pmod(key, {FILTER_BITS})"
-    maps = counts.where(f"key IS NOT NULL AND n >= {min_count}").groupBy(F.expr(f"{bit} div {BITMAP_BITS}").alias("part")).agg(
+    maps = counts.where(f"lang IS NULL AND n >= {min_count}").groupBy(F.expr(f"{bit} div {BITMAP_BITS}").alias("part")).agg(
         F.expr(f"bitmap_construct_agg({bit} % {BITMAP_BITS})").alias("bits")
     )
     out = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
@@ -144,19 +169,23 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     context, filters = docs.sparkSession.sparkContext, []
 
-    def found(work, schema: str) -> DataFrame:
+    def found(work, schema: str, merge=iter) -> DataFrame:
         known = list(filters)
-        return texts.mapInArrow(lambda batches: (
+        return texts.mapInArrow(lambda batches: merge(
             out for batch in batches for block in text_blocks(batch, BLOCK_BYTES) for out in work(block, [f.value for f in known])
         ), schema)
 
     for size in range(1, FILTERED + 1):
-        counts = settle(found(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).where(
-            f"key IS NULL OR n >= {min_count}"
-        ))
+        # Dealt as arrays, a stretch takes 4 bytes and little more, a third of what a row of its own would.
+        dealt = found(_count, "lang string, part int, keys array<int>, counts array<int>").repartition("part")
+        counts = settle(dealt.select("lang", "part", "counts", F.posexplode("keys").alias("i", "key")).selectExpr(
+            "lang", "part", "key", "CAST(counts[i] AS long) AS n"
+        ).groupBy("lang", "part", "key").agg(F.sum("n").alias("n")).where(f"lang IS NOT NULL OR n >= {min_count}"))
         words = counts if size == 1 else words
         filters.append(context.broadcast(_frequent(counts, min_count)))
-    edges = settle(found(_count_edges, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+    edges = settle(found(_count_edges, "lang string, phrase string, words int, n long", _merged).groupBy("lang", "phrase", "words").agg(
+        F.sum("n").alias("n")
+    ))
     levels = [edges.where(f"words = {LONGEST}").select("lang", "phrase", "n")]
     for size in range(LONGEST - 1, 0, -1):
         flow = levels[-1].select("lang", F.substring_index("phrase", " ", size).alias("phrase"), "n")
@@ -164,7 +193,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
         levels.append(flow.union(ends).groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     frequent = reduce(DataFrame.union, (level.where(f"n >= {min_count}").selectExpr(
         "lang", "phrase", f"{LONGEST - k} AS words", "n AS f") for k, level in enumerate(levels)))
-    return settle(frequent), words.where("key IS NULL").select("lang", "n")
+    return settle(frequent), words.where("lang IS NOT NULL").select("lang", "n")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from sanitas.llm.collocations import BLOCK_PHRASES, FILTERED, SCORE, _count_edges, collocations
+from sanitas.llm.collocations import BLOCK_PHRASES, FILTERED, PARTS, SCORE, _count, _count_edges, _merged, collocations
 from sanitas.llm.common import FILTER_BITS
 from tests.llm.rows import documents, no_documents
 
@@ -73,3 +73,14 @@ def test_phrases_leave_a_task_in_small_batches():
     block = pa.RecordBatch.from_pydict({"text": [" ".join(str(i) for i in range(count))], "lang": ["en"]})
     batches = list(_count_edges(block, [np.full(FILTER_BITS // 8, 255, np.uint8)] * FILTERED))
     assert sum(b.num_rows for b in batches) == count and max(b.num_rows for b in batches) <= BLOCK_PHRASES
+
+
+def test_a_task_adds_up_phrases_and_deals_hashes_in_few_rows():
+    """What a task sends on grows with its different phrases, not with how many blocks of texts repeat them."""
+    full = [np.full(FILTER_BITS // 8, 255, np.uint8)] * FILTERED
+    block = pa.RecordBatch.from_pydict({"text": [" ".join(str(i) for i in range(20_000))] * 2, "lang": ["en", "de"]})
+    once = sum(b.num_rows for b in _merged(_count_edges(block, full)))
+    batches = list(_merged(b for _ in range(5) for b in _count_edges(block, full)))
+    assert sum(b.num_rows for b in batches) == once == 40_000 and sum(sum(b["n"].to_pylist()) for b in batches) == 200_000
+    counts = next(_count(block, []))
+    assert counts.num_rows <= PARTS + 2 and sum(len(keys) for keys in counts["keys"].to_pylist()) == 40_002
